@@ -37,3 +37,12 @@ def ts_literal(value: str | dt.datetime) -> Column:
 def date_literal(value: str | dt.date) -> Column:
     text = value.isoformat() if isinstance(value, dt.date) else value
     return F.lit(text).cast("date")
+
+
+FIVE_MINUTES_US = 5 * 60 * 1_000_000
+
+
+def micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` (independent of the session zone)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)

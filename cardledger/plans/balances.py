@@ -66,26 +66,3 @@ def person_exposure(spark: SparkSession, base: str) -> DataFrame:
             .select("person_id", "crd_accounts", "total_limit", "total_balance",
                     usage_percent("total_balance", "total_limit", "decimal(9,2)").alias("usage_percent")))
 
-
-# Reference SQL (DuckDB) for the current balance of every account.
-ACCOUNT_BALANCES_SQL = """
-WITH led AS (SELECT DISTINCT ON (id) * FROM ledger_txns),
-newest AS (
-  SELECT account_id, cutoff_date, closing_balance,
-         row_number() OVER (PARTITION BY account_id ORDER BY cutoff_date DESC, id DESC) AS rn
-  FROM account_statements),
-cp AS (
-  SELECT a.id AS account_id,
-         coalesce(s.cutoff_date, DATE '1900-01-01') AS cutoff_date,
-         coalesce(s.closing_balance, 0) AS closing_balance
-  FROM card_accounts a LEFT JOIN newest s ON s.account_id = a.id AND s.rn = 1)
-SELECT cp.account_id,
-       CAST(cp.closing_balance + coalesce(sum(
-         CASE WHEN rtrim(l.transaction_type) IN ('PUR', 'WIT') THEN l.amount
-              WHEN rtrim(l.transaction_type) IN ('PAY', 'REV') THEN -l.amount
-              ELSE 0 END), 0) AS DECIMAL(12,2)) AS current_balance
-FROM cp LEFT JOIN led l
-  ON l.account_id = cp.account_id AND l.created_at > CAST(cp.cutoff_date AS TIMESTAMP)
- AND rtrim(l.status) = 'ACT' AND l.amount > 0
-GROUP BY cp.account_id, cp.closing_balance
-"""

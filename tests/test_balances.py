@@ -1,7 +1,36 @@
+import pytest
+
 from cardledger.plans import balances as P
+from cardledger.plans import reference_sql as S
+from cardledger.plans import reports as R
 
 from .conftest import assert_same
 
+CASES = [
+    (P.latest_statement, S.LATEST_STATEMENT_SQL),
+    (P.ledger_delta, S.LEDGER_DELTA_SQL),
+    (P.account_balances, S.ACCOUNT_BALANCES_SQL),
+    (P.balance_as_of, S.BALANCE_AS_OF_SQL),
+    (P.balance_snapshot, S.BALANCE_SNAPSHOT_SQL),
+    (P.person_exposure, S.PERSON_EXPOSURE_SQL),
+    (R.credit_risk_live, S.CREDIT_RISK_LIVE_SQL),
+    (R.credit_risk_snapshot, S.CREDIT_RISK_SNAPSHOT_SQL),
+    (R.card_activity_summary, S.CARD_ACTIVITY_SUMMARY_SQL),
+    (R.international_travel_audit, S.INTERNATIONAL_TRAVEL_AUDIT_SQL),
+    (R.travel_country_check, S.TRAVEL_COUNTRY_CHECK_SQL),
+    (R.blocked_card_activity, S.BLOCKED_CARD_ACTIVITY_SQL),
+    (R.account_card_mismatch, S.ACCOUNT_CARD_MISMATCH_SQL),
+    (R.unmasked_card_numbers, S.UNMASKED_CARD_NUMBERS_SQL),
+    (R.block_status, S.BLOCK_STATUS_SQL),
+    (R.catalog_decode, S.CATALOG_DECODE_SQL),
+    (R.duplicate_log, S.DUPLICATE_LOG_SQL),
+    (R.expired_card_activity, S.EXPIRED_CARD_ACTIVITY_SQL),
+    (R.card_bin_consistency, S.CARD_BIN_CONSISTENCY_SQL),
+]
+
 
-def test_account_balances_matches_sql(spark, sf001):
-    assert_same(P.account_balances(spark, sf001), sf001, P.ACCOUNT_BALANCES_SQL)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    base = f"{data_root}/{folder}"
+    assert_same(job(spark, base), base, sql)
