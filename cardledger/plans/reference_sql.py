@@ -223,3 +223,90 @@ UNION ALL
 SELECT c.id, c.bin, 'type_mismatch' FROM payment_cards c JOIN card_bins b ON b.bin = c.bin
   JOIN card_requests r ON r.id = c.request_id WHERE b.card_type <> r.card_type
 """
+
+# Authorization: requests once per request_id with amounts rounded to cents.
+_REQUESTS = """
+req AS (SELECT DISTINCT ON (request_id) * REPLACE (CAST(round(amount, 2) AS DECIMAL(12,2)) AS amount)
+        FROM auth_submissions),
+elig AS (
+  SELECT r.request_id, r.card_id,
+         CASE WHEN c.id IS NULL OR b.bin IS NULL THEN 'CARD_NF'
+              WHEN rtrim(c.status) <> 'ACT' THEN 'CARD_INACT'
+              WHEN EXISTS (SELECT 1 FROM card_blocks k WHERE k.card_id = r.card_id AND k.active) THEN 'CARD_BLK'
+         END AS code,
+         c.status AS card_status, CASE WHEN b.bin IS NOT NULL THEN c.account_id END AS account_id,
+         b.card_type AS bin_type
+  FROM req r LEFT JOIN payment_cards c ON c.id = r.card_id LEFT JOIN card_bins b ON b.bin = c.bin),
+lim AS (
+  SELECT e.request_id, e.account_id, CAST(coalesce(bal.current_balance, 0) AS DECIMAL(12,2)) AS balance,
+         a.credit_limit, r.amount,
+         (e.bin_type = 'CRD' AND rtrim(r.transaction_type) = 'PUR') AS checked
+  FROM elig e JOIN req r USING (request_id)
+  LEFT JOIN bal ON bal.account_id = e.account_id LEFT JOIN card_accounts a ON a.id = e.account_id
+  WHERE e.code IS NULL),
+dup AS (
+  SELECT r.request_id, max(l.id) AS duplicate_of
+  FROM req r LEFT JOIN led l ON l.card_id = r.card_id AND l.amount = r.amount
+   AND l.merchant_name = r.merchant_name AND l.authorization_code = r.authorization_code
+   AND l.created_at > r.requested_at - INTERVAL 5 MINUTE AND l.created_at <= r.requested_at
+  GROUP BY r.request_id)
+"""
+
+CARD_ELIGIBILITY_SQL = "WITH " + _BALANCES + "," + _REQUESTS + """
+SELECT request_id, card_id, code IS NULL AS eligible, code AS rejection_code,
+       CASE code WHEN 'CARD_NF' THEN 'Card not found' WHEN 'CARD_INACT' THEN 'Card is not active: ' || card_status
+                 WHEN 'CARD_BLK' THEN 'Card is currently blocked' END AS rejection_reason
+FROM elig
+"""
+
+CREDIT_LIMIT_CHECK_SQL = "WITH " + _BALANCES + "," + _REQUESTS + """
+SELECT request_id, account_id, balance, credit_limit, amount, checked,
+       NOT (checked AND coalesce(balance + amount > credit_limit, false)) AS passes
+FROM lim
+"""
+
+DUPLICATE_FLAG_SQL = "WITH " + _BALANCES + "," + _REQUESTS + """
+SELECT request_id, duplicate_of IS NOT NULL AS is_duplicate FROM dup
+"""
+
+AUTHORIZE_BATCH_FROZEN_SQL = "WITH " + _BALANCES + "," + _REQUESTS + """,
+dec AS (
+  SELECT e.request_id, e.card_status,
+         CASE WHEN e.code IS NOT NULL THEN e.code
+              WHEN l.checked AND coalesce(l.balance + l.amount > l.credit_limit, false) THEN 'INSUF_LIM'
+              WHEN d.duplicate_of IS NOT NULL THEN 'DUPLICATE'
+              WHEN r.amount <= 0 THEN 'INVALID'
+              ELSE 'APPROVED' END AS code
+  FROM elig e JOIN req r USING (request_id) LEFT JOIN lim l USING (request_id) JOIN dup d USING (request_id))
+SELECT request_id, code = 'APPROVED' AS approved, code AS rejection_code,
+       CASE code WHEN 'CARD_NF' THEN 'Card not found' WHEN 'CARD_INACT' THEN 'Card is not active: ' || card_status
+                 WHEN 'CARD_BLK' THEN 'Card is currently blocked' WHEN 'INSUF_LIM' THEN 'Insufficient credit limit'
+                 WHEN 'DUPLICATE' THEN 'Duplicate transaction detected' WHEN 'INVALID' THEN 'amount must be positive'
+                 ELSE 'Transaction authorized successfully' END AS rejection_reason
+FROM dec
+"""
+
+TOKEN_CONSUME_CHECK_SQL = """
+WITH req AS (SELECT DISTINCT ON (request_id) * REPLACE (CAST(round(amount, 2) AS DECIMAL(12,2)) AS amount)
+             FROM auth_submissions),
+j AS (
+  SELECT r.request_id,
+         CASE WHEN t.token IS NULL THEN 'INVALID_TOKEN'
+              WHEN t.card_id <> r.card_id THEN 'TOKEN_MISMATCH'
+              WHEN NOT t.used AND r.requested_at > t.expires_at THEN 'TOKEN_EXPIRED'
+              WHEN t.expected_amount IS NOT NULL AND t.expected_amount <> r.amount THEN 'AMOUNT_MISMATCH'
+              WHEN t.used THEN 'REPLAY' ELSE 'FRESH' END AS outcome,
+         t.result_approved, t.result_code, t.result_reason, t.result_transaction_id
+  FROM req r LEFT JOIN txn_tokens t ON lower(trim(t.token)) = lower(trim(r.token)))
+SELECT request_id, outcome,
+       CASE WHEN outcome = 'REPLAY' THEN result_approved END AS result_approved,
+       CASE WHEN outcome = 'REPLAY' THEN result_code END AS result_code,
+       CASE WHEN outcome = 'REPLAY' THEN result_reason END AS result_reason,
+       CASE WHEN outcome = 'REPLAY' THEN result_transaction_id END AS result_transaction_id
+FROM j
+"""
+
+TOKEN_EXPIRY_SWEEP_SQL = """
+SELECT token, card_id, expires_at FROM txn_tokens
+WHERE NOT used AND expires_at < TIMESTAMP '2025-04-01 00:00:00'
+"""
