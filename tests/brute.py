@@ -97,3 +97,45 @@ def in_order(base, with_tokens=False):
             used_here[key] = (code, code == "APPROVED")
         out[rid] = (code, code == "APPROVED", False)
     return out
+
+
+REFS = {
+    "person": [("card_accounts", "person_id")],
+    "account": [("payment_cards", "account_id"), ("account_statements", "account_id"),
+                ("card_requests", "account_id"), ("ledger_txns", "account_id")],
+    "card": [("ledger_txns", "card_id"), ("card_blocks", "card_id"), ("travel_reports", "card_id"),
+             ("txn_tokens", "card_id")],
+    "txn": [],
+}
+TABLE = {"person": "persons", "account": "card_accounts", "card": "payment_cards", "txn": "ledger_txns"}
+
+
+def change_feed(base, entity):
+    """Walk the feed in seq order; returns (history rows, final rows by id, rejected rows)."""
+    con = duck(base)
+    current = {r["id"]: r for r in _rows(con, f"SELECT DISTINCT ON (id) * FROM {TABLE[entity]}")}
+    refs = set()
+    for t, c in REFS[entity]:
+        refs |= {r[c] for r in _rows(con, f"SELECT DISTINCT {c} FROM {t} WHERE {c} IS NOT NULL")}
+    changes = _rows(con, f"SELECT DISTINCT ON (seq) * FROM entity_changes WHERE entity = '{entity}'")
+    changes.sort(key=lambda r: r["seq"])
+    history, rejected = [], []
+    for ch in changes:
+        k = ch["entity_id"]
+        if ch["op"] not in ("U", "D"):
+            rejected.append((ch["seq"], "bad_op"))
+            continue
+        if k not in current:
+            rejected.append((ch["seq"], "missing_key"))
+            continue
+        if ch["op"] == "D" and k in refs:
+            rejected.append((ch["seq"], "referenced"))
+            continue
+        history.append((k, dict(current[k]), ch["changed_at"], ch["op"]))
+        if ch["op"] == "D":
+            del current[k]
+        else:
+            # A U whose struct is missing sets every column to NULL.
+            new = ch[entity] or {c: None for c in current[k] if c != "id"}
+            current[k] = {"id": k, **new}
+    return history, current, rejected
