@@ -310,3 +310,76 @@ TOKEN_EXPIRY_SWEEP_SQL = """
 SELECT token, card_id, expires_at FROM txn_tokens
 WHERE NOT used AND expires_at < TIMESTAMP '2025-04-01 00:00:00'
 """
+
+
+def _unpivot_nulls(table: str, columns: list[str], key: str = "id") -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS row_key, 'not_null' AS rule, "
+        f"'{c}' AS column_name FROM {table} WHERE {c} IS NULL" for c in columns)
+
+
+NOT_NULL_VIOLATIONS_SQL = " UNION ALL ".join([
+    _unpivot_nulls("ledger_txns", ["card_id", "account_id", "transaction_type", "origin", "amount", "currency",
+                                   "status", "is_international", "created_by", "created_at"]),
+    _unpivot_nulls("payment_cards", ["account_id", "request_id", "bin", "card_number", "cardholder_name",
+                                     "expiry_month", "expiry_year", "is_additional", "status", "created_by",
+                                     "created_at"]),
+    _unpivot_nulls("card_accounts", ["account_number", "person_id", "account_type", "currency", "status",
+                                     "created_by", "created_at"]),
+    _unpivot_nulls("persons", ["first_name", "first_surname", "birth_date", "gender", "status", "created_by",
+                               "created_at"]),
+])
+
+CHECK_RULE_VIOLATIONS_SQL = """
+SELECT 'persons' AS table_name, CAST(id AS VARCHAR) AS row_key, 'gender' AS rule, 'gender' AS column_name
+FROM persons WHERE gender NOT IN ('M', 'F', 'O')
+UNION ALL SELECT 'travel_reports', CAST(id AS VARCHAR), 'travel_dates', 'return_date'
+FROM travel_reports WHERE return_date <= departure_date
+UNION ALL SELECT 'ledger_txns', CAST(id AS VARCHAR), 'amount', 'amount' FROM ledger_txns WHERE amount <= 0
+UNION ALL SELECT 'entity_changes', CAST(seq AS VARCHAR), 'operation', 'op' FROM entity_changes
+WHERE op NOT IN ('U', 'D')
+"""
+
+
+def _dupes(table: str, cols: list[str]) -> str:
+    value = " || ',' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+    present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    return (f"SELECT '{table}' AS table_name, '{','.join(cols)}' AS key_columns, {value} AS key_value, "
+            f"count(*) AS row_count FROM {table} WHERE {present} GROUP BY {', '.join(cols)} HAVING count(*) > 1")
+
+
+DUPLICATE_KEY_VIOLATIONS_SQL = " UNION ALL ".join([
+    *[_dupes(t, ["id"]) for t in ("persons", "card_accounts", "card_requests", "payment_cards", "card_blocks",
+                                  "account_statements", "travel_reports", "ledger_txns")],
+    _dupes("card_accounts", ["account_number"]), _dupes("payment_cards", ["card_number"]),
+    _dupes("account_statements", ["account_id", "cutoff_date"]), _dupes("txn_tokens", ["token"]),
+])
+
+
+def _orphans(table: str, col: str, target: str, target_col: str, key: str = "id") -> str:
+    return (f"SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS row_key, 'foreign_key' AS rule, "
+            f"'{col}' AS column_name FROM {table} WHERE {col} IS NOT NULL "
+            f"AND {col} NOT IN (SELECT {target_col} FROM {target} WHERE {target_col} IS NOT NULL)")
+
+
+ORPHAN_REFERENCES_SQL = " UNION ALL ".join([
+    _orphans("card_accounts", "person_id", "persons", "id"),
+    _orphans("card_requests", "account_id", "card_accounts", "id"),
+    _orphans("payment_cards", "account_id", "card_accounts", "id"),
+    _orphans("account_statements", "account_id", "card_accounts", "id"),
+    _orphans("ledger_txns", "account_id", "card_accounts", "id"),
+    _orphans("payment_cards", "request_id", "card_requests", "id"),
+    _orphans("payment_cards", "bin", "card_bins", "bin"),
+    _orphans("card_blocks", "card_id", "payment_cards", "id"),
+    _orphans("travel_reports", "card_id", "payment_cards", "id"),
+    _orphans("ledger_txns", "card_id", "payment_cards", "id"),
+    _orphans("txn_tokens", "card_id", "payment_cards", "id", key="token"),
+])
+
+LEDGER_CONFORM_SQL = """
+SELECT id, card_id, account_id, rtrim(transaction_type) AS transaction_type, rtrim(origin) AS origin, amount,
+       rtrim(currency) AS currency, rtrim(status) AS status, merchant_name, merchant_city,
+       rtrim(merchant_country) AS merchant_country, merchant_category, latitude, longitude, authorization_code,
+       is_international, raw_payload, created_by, created_at
+FROM ledger_txns
+"""
