@@ -66,3 +66,22 @@ def person_exposure(spark: SparkSession, base: str) -> DataFrame:
             .select("person_id", "crd_accounts", "total_limit", "total_balance",
                     usage_percent("total_balance", "total_limit", "decimal(9,2)").alias("usage_percent")))
 
+
+
+def refresh_snapshot(spark: SparkSession, base: str, root: str, now: str = SNAPSHOT_NOW) -> DataFrame:
+    """Recompute the credit snapshot and publish it as a new version under ``root``.
+
+    The version is named after ``now``. It is written completely, checked for
+    a unique ``account_id`` and only then published; readers of ``root`` see
+    the previous version until then. Returns the published version.
+    """
+    from ..sources import storage
+    version = now.replace(" ", "T").replace(":", "")
+    storage.publish_version(spark, balance_snapshot(spark, base, now), root, version, ["account_id"])
+    return storage.read_published(spark, root)
+
+
+def balance_snapshot_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Publish a fresh credit balance snapshot in the shared folder and return it."""
+    from ..session import run_dir
+    return refresh_snapshot(spark, base, run_dir(spark, "balance-snapshot"))

@@ -383,3 +383,84 @@ SELECT id, card_id, account_id, rtrim(transaction_type) AS transaction_type, rtr
        is_international, raw_payload, created_by, created_at
 FROM ledger_txns
 """
+
+# Statements. Ledger movement is the signed sum of posted rows (ACT, amount above 0, once per id).
+_MOVES = """
+led AS (SELECT DISTINCT ON (id) * FROM ledger_txns),
+mv AS (SELECT account_id, created_at,
+              CASE WHEN rtrim(transaction_type) IN ('PUR', 'WIT') THEN amount
+                   WHEN rtrim(transaction_type) IN ('PAY', 'REV') THEN -amount ELSE 0 END AS signed
+       FROM led WHERE rtrim(status) = 'ACT' AND amount > 0)
+"""
+
+STATEMENT_CLOSE_SQL = "WITH " + _MOVES + """,
+prior AS (
+  SELECT account_id, cutoff_date, closing_balance,
+         row_number() OVER (PARTITION BY account_id ORDER BY cutoff_date DESC, id DESC) AS rn
+  FROM account_statements WHERE cutoff_date < DATE '2025-03-15'),
+cp AS (
+  SELECT a.id AS account_id, coalesce(p.cutoff_date, DATE '1900-01-01') AS prior_cut,
+         coalesce(p.closing_balance, 0) AS opening
+  FROM card_accounts a LEFT JOIN prior p ON p.account_id = a.id AND p.rn = 1),
+cl AS (
+  SELECT cp.account_id, cp.opening,
+         CAST(cp.opening + coalesce(sum(m.signed), 0) AS DECIMAL(12,2)) AS closing
+  FROM cp LEFT JOIN mv m ON m.account_id = cp.account_id AND m.created_at > CAST(cp.prior_cut AS TIMESTAMP)
+   AND m.created_at <= TIMESTAMP '2025-03-15 00:00:00'
+  GROUP BY cp.account_id, cp.opening)
+SELECT account_id, DATE '2025-03-15' AS cutoff_date, CAST(opening AS DECIMAL(12,2)) AS opening_balance,
+       closing AS closing_balance,
+       CAST(CASE WHEN closing > 0 THEN round(closing * 0.10, 2) ELSE 0 END AS DECIMAL(12,2)) AS minimum_payment,
+       DATE '2025-03-30' AS payment_due_date
+FROM cl
+"""
+
+STATEMENT_RECONCILIATION_SQL = "WITH " + _MOVES + """,
+s AS (
+  SELECT st.*, (SELECT p.closing_balance FROM account_statements p
+                WHERE p.account_id = st.account_id AND p.cutoff_date < st.cutoff_date
+                ORDER BY p.cutoff_date DESC, p.id DESC LIMIT 1) AS expected_opening,
+               coalesce((SELECT max(p.cutoff_date) FROM account_statements p
+                         WHERE p.account_id = st.account_id AND p.cutoff_date < st.cutoff_date),
+                        DATE '1900-01-01') AS from_cut
+  FROM account_statements st),
+e AS (
+  SELECT s.id AS statement_id, s.account_id, s.cutoff_date, s.opening_balance, s.expected_opening,
+         s.closing_balance,
+         CAST(s.opening_balance + coalesce(sum(m.signed), 0) AS DECIMAL(12,2)) AS expected_closing
+  FROM s LEFT JOIN mv m ON m.account_id = s.account_id AND m.created_at > CAST(s.from_cut AS TIMESTAMP)
+   AND m.created_at <= CAST(s.cutoff_date AS TIMESTAMP)
+  GROUP BY s.id, s.account_id, s.cutoff_date, s.opening_balance, s.expected_opening, s.closing_balance)
+SELECT * FROM e
+WHERE (expected_opening IS NOT NULL AND opening_balance <> expected_opening) OR closing_balance <> expected_closing
+"""
+
+STATEMENT_BACKFILL_SQL = "WITH " + _MOVES + """,
+cuts AS (SELECT unnest([DATE '2024-10-15', DATE '2024-11-15', DATE '2024-12-15', DATE '2025-01-15',
+                        DATE '2025-02-15', DATE '2025-03-15']) AS cutoff_date),
+g AS (
+  SELECT a.id AS account_id, c.cutoff_date,
+         CAST(coalesce((SELECT sum(m.signed) FROM mv m WHERE m.account_id = a.id
+                        AND m.created_at <= CAST(c.cutoff_date AS TIMESTAMP)), 0) AS DECIMAL(12,2)) AS closing
+  FROM card_accounts a, cuts c)
+SELECT account_id, cutoff_date,
+       CAST(coalesce(lag(closing) OVER (PARTITION BY account_id ORDER BY cutoff_date), 0) AS DECIMAL(12,2))
+         AS opening_balance,
+       closing AS closing_balance
+FROM g
+"""
+
+MINIMUM_PAYMENT_STATUS_SQL = """
+WITH led AS (SELECT DISTINCT ON (id) * FROM ledger_txns),
+pay AS (SELECT account_id, created_at, amount FROM led
+        WHERE rtrim(transaction_type) = 'PAY' AND rtrim(status) = 'ACT' AND amount > 0),
+s AS (SELECT * FROM account_statements
+      WHERE minimum_payment > 0 AND payment_due_date IS NOT NULL AND payment_due_date <= DATE '2025-03-28'),
+j AS (
+  SELECT s.id AS statement_id, s.account_id, s.cutoff_date, s.minimum_payment,
+         CAST(coalesce(sum(p.amount), 0) AS DECIMAL(12,2)) AS paid_amount
+  FROM s LEFT JOIN pay p ON p.account_id = s.account_id AND p.created_at > CAST(s.cutoff_date AS TIMESTAMP)
+   AND p.created_at < CAST(s.payment_due_date + 1 AS TIMESTAMP)
+  GROUP BY s.id, s.account_id, s.cutoff_date, s.minimum_payment)
+SELECT *, CASE WHEN paid_amount >= minimum_payment THEN 'MET' ELSE 'MISSED' END AS status FROM j
+"""
