@@ -38,15 +38,18 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
 def append_once(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Append the rows whose ``keys`` are not yet stored at ``path``; return what was appended.
 
-    The new rows are checkpointed (to the shared checkpoint folder) before the
-    write, so the returned DataFrame does not re-read the target after the
-    append.
+    The new rows are first written to a staging folder under the shared
+    folder, then copied to ``path``; the returned DataFrame reads the staging
+    folder, so it does not change when ``path`` grows.
     """
+    from ..session import run_dir
     existing = read_or_none(spark, path, rows.schema)
     new = rows if existing is None else rows.join(existing.select(*keys).distinct(), keys, "left_anti")
-    new = new.checkpoint()
-    new.write.mode("append").parquet(path)
-    return new
+    staging = run_dir(spark, "append-staging")
+    new.write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    staged.write.mode("append").parquet(path)
+    return staged
 
 
 def publish_version(spark: SparkSession, df: DataFrame, root: str, version: str,
