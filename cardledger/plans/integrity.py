@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +49,14 @@ def ledger_conform(spark: SparkSession, base: str) -> DataFrame:
 
 
 def checked_ledger_batch(tables: Tables, batch: DataFrame, stored: DataFrame | None = None):
-    """Validate a raw ledger batch: (accepted rows once per id, quarantined rows with their rules)."""
-    checked = I.ledger_failures(I.conform_ledger(batch), tables.payment_cards, tables.card_accounts)
+    """Validate a raw ledger batch: (accepted rows once per id, quarantined rows with their rules).
+
+    Copies of an id are identical deliveries, so the batch is de-duplicated on
+    ``id`` first; the checks then run once per id, spread over the shuffle's
+    partitions.
+    """
+    checked = I.ledger_failures(I.conform_ledger(batch.dropDuplicates(["id"])), tables.payment_cards,
+                                tables.card_accounts)
     stored_ids = None if stored is None else stored.select("id")
     return I.accepted_ledger(checked, stored_ids), I.quarantined_ledger(checked, stored_ids)
 
@@ -58,12 +66,20 @@ def ingest_ledger_batch(spark: SparkSession, tables: Tables, batch: DataFrame, l
     """Append a batch's accepted rows to the ledger at ``ledger_path`` once per id and
     its failed rows, with every failed rule, to ``quarantine_path``. Returns the rows appended.
 
-    Running the same batch again appends nothing to either table.
+    The batch is checked once and staged in the shared folder; both outputs
+    are split from the staged rows. Running the same batch again appends
+    nothing to either table.
     """
-    accepted, quarantined = checked_ledger_batch(tables, batch, stored)
-    storage.append_once(spark, quarantined.withColumn("failed", F.array_join("failed", ";")),
+    checked = I.ledger_failures(I.conform_ledger(batch.dropDuplicates(["id"])), tables.payment_cards,
+                                tables.card_accounts)
+    staged_path = run_dir(spark, "ledger-checked")
+    checked.write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    stored_ids = None if stored is None else stored.select("id")
+    storage.append_once(spark, I.quarantined_ledger(staged, stored_ids).withColumn("failed",
+                                                                                   F.array_join("failed", ";")),
                         quarantine_path, ["id", "failed"])
-    return storage.append_once(spark, accepted, ledger_path, ["id"])
+    return storage.append_once(spark, I.accepted_ledger(staged, stored_ids), ledger_path, ["id"])
 
 
 def ledger_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -75,13 +91,23 @@ def ledger_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def master_data_load(spark: SparkSession, base: str) -> DataFrame:
-    """Conform and validate the master tables, write accepted rows, count outcomes per table."""
+    """Conform and validate the master tables, write accepted and rejected rows, count outcomes per table.
+
+    Each table is checked once; the written outputs and the counts are read
+    from what was written.
+    """
     t = Tables(spark, base)
     out = run_dir(spark, "master-data")
+    counts = []
     for table in I.MASTER_TABLES:
-        checked = I.master_failures(t, table)
+        I.master_failures(t, table).write.mode("errorifexists").parquet(f"{out}/_checked/{table}")
+        checked = spark.read.parquet(f"{out}/_checked/{table}")
         (checked.where(F.size("failed") == 0).drop("failed")
          .write.mode("errorifexists").parquet(f"{out}/{table}"))
         (checked.where(F.size("failed") > 0).withColumn("failed", F.array_join("failed", ";"))
          .write.mode("errorifexists").parquet(f"{out}/{table}_rejected"))
-    return I.master_data_counts(t)
+        counts.append(checked.agg(F.count("*").alias("rows"),
+                                  F.count(F.when(F.size("failed") == 0, 1)).alias("accepted"),
+                                  F.count(F.when(F.size("failed") > 0, 1)).alias("rejected"))
+                      .select(F.lit(table).alias("table_name"), "rows", "accepted", "rejected"))
+    return reduce(DataFrame.unionByName, counts)
