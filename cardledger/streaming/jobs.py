@@ -131,10 +131,15 @@ def stream_ledger_ingest(spark: SparkSession, ledger: DataFrame, cards: DataFram
     micro-batch or a repeat arriving later adds nothing.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
-        checked = I.ledger_failures(I.conform_ledger(df), cards, accounts)
-        storage.append_once(spark, I.quarantined_ledger(checked).withColumn("failed", F.array_join("failed", ";")),
+        # Copies of an id are identical, so each id is checked once; the checked rows are
+        # staged per micro-batch and both outputs are split from them.
+        checked = I.ledger_failures(I.conform_ledger(df.dropDuplicates(["id"])), cards, accounts)
+        staged_path = f"{out}/_checked/batch={batch_id}"
+        checked.write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        storage.append_once(spark, I.quarantined_ledger(staged).withColumn("failed", F.array_join("failed", ";")),
                             f"{out}/quarantine", ["id", "failed"])
-        storage.append_once(spark, I.accepted_ledger(checked), f"{out}/ledger_txns", ["id"])
+        storage.append_once(spark, I.accepted_ledger(staged), f"{out}/ledger_txns", ["id"])
 
     run_until_caught_up(ledger, sink, checkpoint)
 
