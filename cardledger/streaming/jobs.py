@@ -248,9 +248,7 @@ def stream_authorize(spark: SparkSession, submissions: DataFrame, tables, out: s
             tokens = mark_used(tokens, results.drop("batch_id"))
         elig = A.card_eligibility(requests, tables.payment_cards, tables.card_bins, tables.card_blocks)
         dups = A.duplicate_request_check(requests, ledger)
-        inputs = A.pass_inputs(requests, elig, balances, dups, tokens=tokens)
-        arrival = requests.select("request_id", F.col("received_at"))
-        inputs = inputs.join(arrival, "request_id")
+        inputs = A.pass_inputs(requests, elig, balances, dups, tokens=tokens, order_col="received_at")
         decided = A.decide_in_order(inputs, with_tokens=True, order_by="received_at").checkpoint()
         new_postings = A.postings(requests, decided, tables.payment_cards, tables.card_accounts, ledger)
         (decided.select("request_id", "outcome_code", "approved", "is_replay", F.lit(batch_id).alias("batch_id"))

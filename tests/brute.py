@@ -28,11 +28,12 @@ def _sign(t):
     return 1 if t in ("PUR", "WIT") else -1 if t in ("PAY", "REV") else 0
 
 
-def in_order(base, with_tokens=False):
+def in_order(base, with_tokens=False, arrival=False):
     con = duck(base)
     reqs = _rows(con, "SELECT DISTINCT ON (request_id) * REPLACE (CAST(round(amount, 2) AS DECIMAL(12,2)) AS amount) "
                       "FROM auth_submissions")
-    reqs.sort(key=lambda r: (r["requested_at"], r["request_id"]))
+    order = "received_at" if arrival else "requested_at"
+    reqs.sort(key=lambda r: (r[order], r["request_id"]))
     elig = {r["request_id"]: r for r in _rows(con, S.CARD_ELIGIBILITY_SQL)}
     info = {r["request_id"]: r for r in _rows(con, "WITH " + S._BALANCES + "," + S._REQUESTS +
                                               " SELECT request_id, account_id, bin_type FROM elig")}

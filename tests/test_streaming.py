@@ -14,9 +14,17 @@ from cardledger.streaming import jobs as S
 from .conftest import rows_of
 
 
+ARRIVAL = {"auth_submissions": [("received_at", "ascending"), ("request_id", "ascending")]}
+
+
 def split_table(base, name, dest, parts, upto=None):
-    """Copy a stored table into ``dest/name.parquet/`` as ``parts`` files, oldest first."""
+    """Copy a stored table into ``dest/name.parquet/`` as ``parts`` files, oldest first.
+
+    Submissions are split in arrival order, so the files arrive as the terminals sent them.
+    """
     table = pq.read_table(f"{base}/{name}.parquet")
+    if name in ARRIVAL:
+        table = table.sort_by(ARRIVAL[name])
     folder = os.path.join(dest, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
     size = -(-table.num_rows // parts)
@@ -104,3 +112,13 @@ def test_authorization_restart_posts_once(spark, data_root, tmp_path):
     per_token = (postings.join(subs, "request_id").groupBy(F.lower(F.trim("token"))).count()
                  .where("count > 1"))
     assert per_token.count() == 0
+
+
+def test_streaming_authorization_matches_arrival_order_walk(spark, odd_parts):
+    from .brute import in_order
+    base, src = odd_parts
+    want = in_order(base, with_tokens=True, arrival=True)
+    got = {r.request_id: (r.outcome_code, r.approved, r.is_replay)
+           for r in P.streaming_authorization(spark, base, src).collect()}
+    diff = {k: (got.get(k), v) for k, v in want.items() if got.get(k) != v}
+    assert not diff, list(diff.items())[:10]
