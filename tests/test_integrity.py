@@ -44,6 +44,7 @@ def test_bad_json_matches_python_parser(spark, data_root, folder):
 
 def test_json_validity_edges(spark):
     from cardledger.functions.payload import json_fields, valid_json
+    # Made-up payload texts for the test, some deliberately malformed.
     texts = ['{"a":"1","a":"2"}', '{"a":"1"},"b":"2"}', '{"a":"1"} x', "[1,2]", "", "{'a':'1'}", '{"a":"3"}']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [(r.v, r.a) for r in df.select(valid_json("t").alias("v"), *json_fields("t", ["a"])).collect()]
