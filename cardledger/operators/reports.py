@@ -294,3 +294,26 @@ def distinct_cards_per_merchant(ledger: DataFrame, rsd: float = 0.02) -> DataFra
                        "card_id", "merchant_country", "merchant_category")
     return (rows.groupBy("merchant_country", "merchant_category")
             .agg(F.approx_count_distinct("card_id", rsd).alias("cards"), F.count("*").alias("rows")))
+
+
+def issuer_activity(cards: DataFrame, bins: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per card issuer and BIN card type: cards with activity, ledger rows, posted purchase total and
+    international rows.
+
+    Ledger rows (once per id) are first reduced to one row per card, then
+    joined to cards and the small BIN table and summed per issuer.
+    """
+    t = code("transaction_type")
+    posted_purchase = (t == "PUR") & is_code("status", "ACT") & (F.col("amount") > 0)
+    per_card = (unique_rows(ledger, "card_id", "transaction_type", "status", "amount", "is_international")
+                .groupBy("card_id")
+                .agg(F.count("*").alias("n"),
+                     F.sum(F.when(posted_purchase, F.col("amount"))).alias("purchases"),
+                     F.count(F.when(F.col("is_international"), 1)).alias("intl")))
+    card_bins = (cards.select(F.col("id").alias("card_id"), "bin")
+                 .join(bins.select("bin", "issuer_id", "issuer_name", "card_type"), "bin"))
+    return (per_card.join(card_bins, "card_id")
+            .groupBy("issuer_id", "issuer_name", "card_type")
+            .agg(F.count("*").alias("active_cards"), F.sum("n").alias("ledger_rows"),
+                 F.coalesce(F.sum("purchases"), F.lit(0)).cast(SUM).alias("purchase_total"),
+                 F.sum("intl").alias("international_rows")))

@@ -464,3 +464,16 @@ j AS (
   GROUP BY s.id, s.account_id, s.cutoff_date, s.minimum_payment)
 SELECT *, CASE WHEN paid_amount >= minimum_payment THEN 'MET' ELSE 'MISSED' END AS status FROM j
 """
+
+ISSUER_ACTIVITY_SQL = """
+WITH led AS (SELECT DISTINCT ON (id) * FROM ledger_txns),
+per_card AS (
+  SELECT card_id, count(*) AS n,
+         sum(CASE WHEN rtrim(transaction_type) = 'PUR' AND rtrim(status) = 'ACT' AND amount > 0 THEN amount END) AS p,
+         count(*) FILTER (WHERE is_international) AS intl
+  FROM led GROUP BY card_id)
+SELECT b.issuer_id, b.issuer_name, b.card_type, count(*) AS active_cards, sum(pc.n) AS ledger_rows,
+       CAST(coalesce(sum(pc.p), 0) AS DECIMAL(22,2)) AS purchase_total, sum(pc.intl) AS international_rows
+FROM per_card pc JOIN payment_cards c ON c.id = pc.card_id JOIN card_bins b ON b.bin = c.bin
+GROUP BY b.issuer_id, b.issuer_name, b.card_type
+"""

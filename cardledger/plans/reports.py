@@ -111,3 +111,9 @@ def usage_percentiles(spark: SparkSession, base: str, now: str = SNAPSHOT_NOW) -
 def approx_distinct_cards_per_merchant(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct purchasing cards per merchant country and category."""
     return R.distinct_cards_per_merchant(Tables(spark, base).ledger_txns)
+
+
+def issuer_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Card activity per issuer and card type, for issuer reporting."""
+    t = Tables(spark, base)
+    return R.issuer_activity(t.payment_cards, t.card_bins, t.ledger_txns)

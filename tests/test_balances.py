@@ -26,6 +26,7 @@ CASES = [
     (R.duplicate_log, S.DUPLICATE_LOG_SQL),
     (R.expired_card_activity, S.EXPIRED_CARD_ACTIVITY_SQL),
     (R.card_bin_consistency, S.CARD_BIN_CONSISTENCY_SQL),
+    (R.issuer_activity, S.ISSUER_ACTIVITY_SQL),
 ]
 
 
