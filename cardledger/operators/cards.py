@@ -57,3 +57,30 @@ def deactivate_accounts(accounts: DataFrame, requests: DataFrame) -> tuple[DataF
                        F.col("at").alias("recorded_at"), F.lit("SYSTEM").alias("recorded_by"),
                        F.lit("U").alias("operation"))
     return updated.select(*accounts.columns), history
+
+
+def apply_blocks(blocks: DataFrame, events: DataFrame) -> DataFrame:
+    """Apply block events to the block table.
+
+    ``events``: ``event, block_id, card_id, at, by, reason`` with ``event`` BLOCK
+    or UNBLOCK. A BLOCK opens a new active row (its ``block_id`` is the new id);
+    an UNBLOCK closes the row with that id, recording who, when and why, and
+    clears ``active``. The latest UNBLOCK of a block wins; unblocks of unknown
+    blocks change nothing.
+    """
+    opened = (events.where(F.col("event") == "BLOCK")
+              .select(F.col("block_id").alias("id"), "card_id", F.col("reason").alias("block_reason"),
+                      F.col("by").alias("blocked_by"), F.col("at").alias("blocked_at"),
+                      F.lit(None).cast("string").alias("unblocked_by"),
+                      F.lit(None).cast("timestamp_ntz").alias("unblocked_at"),
+                      F.lit(None).cast("string").alias("unblock_reason"), F.lit(True).alias("active")))
+    rows = blocks.select(*opened.columns).unionByName(opened)
+    closes = (events.where(F.col("event") == "UNBLOCK").groupBy(F.col("block_id").alias("_bid"))
+              .agg(F.max(F.struct("at", "by", "reason")).alias("u")))
+    j = rows.join(closes, F.col("id") == F.col("_bid"), "left")
+    hit = F.col("_bid").isNotNull()
+    return j.select("id", "card_id", "block_reason", "blocked_by", "blocked_at",
+                    F.when(hit, F.col("u.by")).otherwise(F.col("unblocked_by")).alias("unblocked_by"),
+                    F.when(hit, F.col("u.at")).otherwise(F.col("unblocked_at")).alias("unblocked_at"),
+                    F.when(hit, F.col("u.reason")).otherwise(F.col("unblock_reason")).alias("unblock_reason"),
+                    F.when(hit, F.lit(False)).otherwise(F.col("active")).alias("active"))

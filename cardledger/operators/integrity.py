@@ -315,3 +315,44 @@ def master_data_counts(tables) -> DataFrame:
                                  F.count(F.when(F.size("failed") > 0, 1)).alias("rejected"))
                      .select(F.lit(table).alias("table_name"), "rows", "accepted", "rejected"))
     return _union(parts)
+
+
+# Declared defaults, used only for columns missing from the input; "now" stands for the load time.
+DEFAULTS = {
+    "persons": {"status": "ACT", "created_at": "now"},
+    "card_accounts": {"currency": "USD", "status": "ACT", "created_at": "now"},
+    "card_requests": {"is_additional": False, "requested_at": "now", "status": "ACT"},
+    "payment_cards": {"is_additional": False, "status": "ACT", "created_at": "now"},
+    "card_blocks": {"blocked_at": "now", "active": True},
+    "account_statements": {"opening_balance": 0, "closing_balance": 0, "generated_by": "SYSTEM",
+                           "generated_at": "now"},
+    "travel_reports": {"reported_at": "now", "status": "ACT"},
+    "ledger_txns": {"currency": "USD", "status": "ACT", "is_international": False, "created_by": "SYSTEM",
+                    "created_at": "now"},
+    "txn_tokens": {"used": False},
+}
+CODE_COLUMNS = {**MASTER_CODES, "ledger_txns": LEDGER_CODE_COLUMNS}
+
+
+def conform_table(raw: DataFrame, table: str, now: Column) -> DataFrame:
+    """Rows of ``raw`` in the declared schema of ``table``.
+
+    Columns missing from the input take their declared default (``now`` for
+    creation times); a NULL that is present stays NULL. Code columns lose
+    trailing blanks. A token without ``expires_at`` expires 10 minutes after
+    its request.
+    """
+    out = []
+    for f in SCHEMAS[table].fields:
+        if f.name in raw.columns:
+            c = F.col(f.name)
+        elif f.name == "expires_at" and table == "txn_tokens" and "requested_at" in raw.columns:
+            c = F.col("requested_at") + F.expr("INTERVAL 10 MINUTES")
+        else:
+            d = DEFAULTS.get(table, {}).get(f.name)
+            c = now if d == "now" else F.lit(d)
+        c = c.cast(f.dataType)
+        if f.name in CODE_COLUMNS.get(table, []):
+            c = F.rtrim(c)
+        out.append(c.alias(f.name))
+    return raw.select(*out)

@@ -317,3 +317,16 @@ def issuer_activity(cards: DataFrame, bins: DataFrame, ledger: DataFrame) -> Dat
             .agg(F.count("*").alias("active_cards"), F.sum("n").alias("ledger_rows"),
                  F.coalesce(F.sum("purchases"), F.lit(0)).cast(SUM).alias("purchase_total"),
                  F.sum("intl").alias("international_rows")))
+
+
+def dispute_evidence(disputes: DataFrame, ledger: DataFrame, fields: list[str]) -> DataFrame:
+    """Disputed ledger rows (``disputes.transaction_id``) with their payload and chosen payload fields.
+
+    The dispute list is semi-joined to the ledger (once per id); fields are
+    top-level payload strings, NULL when absent or when the payload is not
+    valid JSON. The stored payload text is returned unchanged.
+    """
+    wanted = disputes.select(F.col("transaction_id").alias("id")).distinct()
+    rows = unique_rows(ledger, "card_id", "amount", "created_at", "raw_payload").join(wanted, "id", "left_semi")
+    return rows.select(F.col("id").alias("transaction_id"), "card_id", "amount", "created_at",
+                       *json_fields("raw_payload", fields), "raw_payload")
