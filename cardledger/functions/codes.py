@@ -63,3 +63,16 @@ def describe(c: str | Column, catalog: dict[str, str]) -> Column:
     """
     lookup = F.create_map(*[F.lit(x) for x in chain.from_iterable(catalog.items())])
     return F.try_element_at(lookup, code(c))
+
+
+CATALOGS = {
+    "document_type": DOCUMENT_TYPES, "status": STATUSES, "account_type": ACCOUNT_TYPES, "card_type": CARD_TYPES,
+    "address_type": ADDRESS_TYPES, "transaction_origin": TRANSACTION_ORIGINS, "transaction_type": TRANSACTION_TYPES,
+}
+
+
+def catalog_tables(spark) -> dict:
+    """The seven catalogs as small ``code, description, active`` DataFrames."""
+    return {name: spark.createDataFrame([(k, v, True) for k, v in entries.items()],
+                                        "code string, description string, active boolean")
+            for name, entries in CATALOGS.items()}

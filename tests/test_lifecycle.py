@@ -59,3 +59,11 @@ def test_dispute_evidence_fields(spark):
     assert set(out) == {1, 2}
     assert out[1].rrn == "112" and out[1].original_rrn == "000"
     assert out[2].rrn is None and out[2].raw_payload == '{"rrn":"222"'
+
+
+def test_catalog_tables_cover_codes(spark):
+    from cardledger.functions.codes import catalog_tables
+    cats = catalog_tables(spark)
+    assert len(cats) == 7
+    assert sorted(r.code for r in cats["transaction_type"].collect()) == ["ADJ", "PAY", "PUR", "REV", "WIT"]
+    assert all(r.active for df in cats.values() for r in df.collect())
