@@ -69,10 +69,14 @@ def ledger_delta(accounts: DataFrame, statements: DataFrame, ledger: DataFrame)
     return movement_since(cp, daily_movement(ledger)).select("account_id", "cutoff_date", "delta")
 
 
-def realtime_balance(accounts: DataFrame, statements: DataFrame, ledger: DataFrame) -> DataFrame:
-    """``account_id, current_balance`` for every account: checkpoint closing plus delta."""
+def realtime_balance(accounts: DataFrame, statements: DataFrame, ledger: DataFrame,
+                     ids_unique: bool = False) -> DataFrame:
+    """``account_id, current_balance`` for every account: checkpoint closing plus delta.
+
+    ``ids_unique`` skips the id de-duplication for a ledger known to hold one row per id.
+    """
     cp = latest_statement(accounts, statements)
-    return (movement_since(cp, daily_movement(ledger))
+    return (movement_since(cp, daily_movement(ledger, ids_unique=ids_unique))
             .select("account_id",
                     (F.col("closing_balance") + F.col("delta")).cast(MONEY).alias("current_balance")))
 

@@ -15,15 +15,20 @@ from ..functions.codes import is_code, signed_amount
 from ..functions.timing import movement_day
 
 
-def unique_rows(ledger: DataFrame, *columns: str) -> DataFrame:
-    """One row per ledger id, keeping only ``columns`` (all columns when none given)."""
+def unique_rows(ledger: DataFrame, *columns: str, ids_unique: bool = False) -> DataFrame:
+    """One row per ledger id, keeping only ``columns`` (all columns when none given).
+
+    ``ids_unique`` declares that the ledger already holds one row per id (as
+    the checked ingest writes it); the de-duplication shuffle is then skipped.
+    """
     cols = list(columns) if columns else ledger.columns
     if "id" not in cols:
         cols = ["id", *cols]
-    return ledger.select(*cols).dropDuplicates(["id"])
+    rows = ledger.select(*cols)
+    return rows if ids_unique else rows.dropDuplicates(["id"])
 
 
-def posted_rows(ledger: DataFrame, *columns: str) -> DataFrame:
+def posted_rows(ledger: DataFrame, *columns: str, ids_unique: bool = False) -> DataFrame:
     """Rows that move a balance: status ACT, amount above 0, once per id.
 
     The filter runs before de-duplication (copies are identical, so it gives
@@ -32,10 +37,10 @@ def posted_rows(ledger: DataFrame, *columns: str) -> DataFrame:
     cols = list(dict.fromkeys(["id", "account_id", "transaction_type", "amount", "created_at",
                                *columns]))
     posted = ledger.where(is_code("status", "ACT") & (F.col("amount") > 0))
-    return unique_rows(posted, *cols)
+    return unique_rows(posted, *cols, ids_unique=ids_unique)
 
 
-def daily_movement(ledger: DataFrame, upto=None) -> DataFrame:
+def daily_movement(ledger: DataFrame, upto=None, ids_unique: bool = False) -> DataFrame:
     """Signed net movement per ``(account_id, day)``.
 
     ``day`` is :func:`movement_day` of ``created_at``: a row created at exactly
@@ -48,7 +53,7 @@ def daily_movement(ledger: DataFrame, upto=None) -> DataFrame:
     rows = ledger
     if upto is not None:
         rows = rows.where(F.col("created_at") <= upto)
-    return (posted_rows(rows)
+    return (posted_rows(rows, ids_unique=ids_unique)
             .select("account_id",
                     movement_day("created_at").alias("day"),
                     signed_amount("transaction_type", "amount").alias("signed"))

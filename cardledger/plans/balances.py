@@ -9,7 +9,7 @@ from ..functions.codes import is_code
 from ..functions.money import usage_percent
 from ..functions.timing import ts_literal
 from ..operators import balances as B
-from ..sources.tables import Tables
+from ..sources.tables import SCHEMAS, Tables
 
 # Default "now" for the snapshot jobs: the end of the stored period.
 SNAPSHOT_NOW = "2025-04-01 00:00:00"
@@ -35,6 +35,17 @@ def account_balances(spark: SparkSession, base: str) -> DataFrame:
     return B.realtime_balance(t.card_accounts, t.account_statements, t.ledger_txns)
 
 
+def balances_from_ingested(spark: SparkSession, base: str, ledger_path: str) -> DataFrame:
+    """Current balances over a ledger written by the checked ingest (one row per id).
+
+    The ingest guarantees unique ids, so the id de-duplication shuffle, the
+    largest shuffle of the balance jobs, is skipped.
+    """
+    t = Tables(spark, base)
+    ledger = spark.read.schema(SCHEMAS["ledger_txns"]).parquet(ledger_path)
+    return B.realtime_balance(t.card_accounts, t.account_statements, ledger, ids_unique=True)
+
+
 def balance_as_of(spark: SparkSession, base: str, at: str = BALANCE_AS_OF) -> DataFrame:
     """Balance of every account as it stood at ``at``."""
     t = Tables(spark, base)

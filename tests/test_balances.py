@@ -35,3 +35,25 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), base, sql)
+
+
+def test_balances_from_ingested_ledger_skip_dedupe(spark, data_root, tmp_path):
+    from cardledger.plans import integrity as PI
+    from cardledger.sources.tables import Tables
+    from .conftest import rows_of
+    base = f"{data_root}/odd"
+    t = Tables(spark, base)
+    ledger = str(tmp_path / "ledger")
+    PI.ingest_ledger_batch(spark, t, t.ledger_txns, ledger, str(tmp_path / "quarantine"))
+    fast = P.balances_from_ingested(spark, base, ledger)
+    # Rejected rows are absent from the ingested ledger, so compare with the operator on the same rows.
+    from cardledger.operators import balances as OB
+    slow = OB.realtime_balance(t.card_accounts, t.account_statements, spark.read.parquet(ledger))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fast_plan = fast._jdf.queryExecution().executedPlan().toString()
+        slow_plan = slow._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "hashpartitioning(id#" in slow_plan and "hashpartitioning(id#" not in fast_plan
+    assert rows_of(fast) == rows_of(slow)
