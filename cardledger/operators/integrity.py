@@ -284,9 +284,12 @@ def conform(raw: DataFrame, table: str) -> DataFrame:
     return raw.select(*out)
 
 
-def master_failures(tables, table: str) -> DataFrame:
-    """Conformed rows of a master table with the array of rules each breaks."""
-    df = conform(getattr(tables, table), table)
+def row_failures(tables, table: str, df: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Conformed rows of ``table`` with the array of declared rules each breaks.
+
+    References are checked against the stored tables; unique keys count the
+    rows of ``df`` together with ``stored`` (rows already in the table).
+    """
     checks = not_null_checks(table) + type_checks(table) + rule_checks(table)
     conds = [(f"{r}:{c}", cond) for r, c, cond in checks]
     for src, col, target, target_col in FOREIGN_KEYS:
@@ -295,16 +298,45 @@ def master_failures(tables, table: str) -> DataFrame:
         keys = getattr(tables, target).select(F.col(target_col).alias(f"_fk_{col}")).distinct()
         df = df.join(keys, F.col(col) == F.col(f"_fk_{col}"), "left")
         conds.append((f"foreign_key:{col}", F.col(col).isNotNull() & F.col(f"_fk_{col}").isNull()))
-    dup_keys = [cols for t, cols in UNIQUE_KEYS if t == table]
-    for cols in dup_keys:
+    for t, cols in UNIQUE_KEYS:
+        if t != table:
+            continue
         name = "_n_" + "_".join(cols)
-        counts = df.groupBy(*cols).agg(F.count("*").alias(name))
+        pool = df.select(*cols) if stored is None else df.select(*cols).unionByName(stored.select(*cols))
+        counts = pool.groupBy(*cols).agg(F.count("*").alias(name))
         df = df.join(counts, cols, "left")
         conds.append((f"unique:{','.join(cols)}", F.col(name) > 1))
     failed = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in conds]))
     return df.select(*[f.name for f in SCHEMAS[table].fields], failed.alias("failed"))
 
 
+def master_failures(tables, table: str) -> DataFrame:
+    """Conformed rows of a stored master table with the array of rules each breaks."""
+    return row_failures(tables, table, conform(getattr(tables, table), table))
+
+
+def append_rows(tables, table: str, new: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+    """Checked insert of ``new`` rows into ``table``: (accepted, rejected with ``failed`` rules).
+
+    Rows are conformed with the declared defaults; rows without an ``id`` get
+    one above every stored id, numbered by a distributed ``zipWithIndex``
+    (deterministic for a given input, no single-partition sort). Every rule
+    is checked against the stored rows together with the incoming ones.
+    """
+    conformed = conform_table(new, table, now)
+    stored = getattr(tables, table)
+    if "id" in conformed.columns:
+        top = stored.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+        missing = conformed.where(F.col("id").isNull())
+        numbered = missing.rdd.zipWithIndex().map(lambda ri: (ri[1],) + tuple(ri[0]))
+        schema = f"_n long, {', '.join(f'`{c}` {t}' for c, t in missing.dtypes)}"
+        with_ids = (missing.sparkSession.createDataFrame(numbered, schema)
+                    .withColumn("id", top + F.col("_n") + 1).drop("_n"))
+        conformed = conformed.where(F.col("id").isNotNull()).unionByName(with_ids)
+    checked = row_failures(tables, table, conformed, stored)
+    return (checked.where(F.size("failed") == 0).drop("failed"), checked.where(F.size("failed") > 0))
+
+
 def master_data_counts(tables) -> DataFrame:
     """Per master table: rows read, rows accepted and rows rejected."""
     parts = []

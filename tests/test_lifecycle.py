@@ -67,3 +67,26 @@ def test_catalog_tables_cover_codes(spark):
     assert len(cats) == 7
     assert sorted(r.code for r in cats["transaction_type"].collect()) == ["ADJ", "PAY", "PUR", "REV", "WIT"]
     assert all(r.active for df in cats.values() for r in df.collect())
+
+
+def test_append_rows_checks_against_stored(spark, data_root):
+    from cardledger.sources.tables import Tables
+    t = Tables(spark, f"{data_root}/odd")
+    existing = t.card_accounts.where("id is not null").select("id", "account_number", "person_id").first()
+    person = t.persons.select("id").first()[0]
+    # Made-up incoming accounts: a clean one, a repeated account number, an unknown person, no type.
+    new = spark.createDataFrame(
+        [(None, "NEW-0001", person, "CRD", "500.00", "ana"),
+         (None, existing.account_number, person, "CRD", "500.00", "ana"),
+         (None, "NEW-0002", -5, "SAV", None, "ana"),
+         (None, "NEW-0003", person, None, None, "ana")],
+        "id long, account_number string, person_id long, account_type string, credit_limit string, created_by string")
+    accepted, rejected = I.append_rows(t, "card_accounts", new, F.lit(T0).cast("timestamp_ntz"))
+    acc = accepted.collect()
+    rej = {r.account_number: r.failed for r in rejected.collect()}
+    assert [r.account_number for r in acc] == ["NEW-0001"]
+    top = t.card_accounts.agg(F.max("id")).first()[0]
+    assert acc[0].id > top and acc[0].status == "ACT" and acc[0].currency == "USD" and acc[0].created_at == T0
+    assert rej[existing.account_number] == ["unique:account_number"]
+    assert rej["NEW-0002"] == ["foreign_key:person_id"]
+    assert rej["NEW-0003"] == ["not_null:account_type"]
