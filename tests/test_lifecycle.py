@@ -90,3 +90,33 @@ def test_append_rows_checks_against_stored(spark, data_root):
     assert rej[existing.account_number] == ["unique:account_number"]
     assert rej["NEW-0002"] == ["foreign_key:person_id"]
     assert rej["NEW-0003"] == ["not_null:account_type"]
+
+
+def test_issue_tokens_only_for_active_cards(spark):
+    from cardledger.operators.tokens import issue_tokens
+    cards = spark.createDataFrame([(1, "ACT "), (2, "BLO")], "id long, status string")
+    reqs = spark.createDataFrame([(1, 1, None, T0), (2, 2, None, T0), (3, 9, None, T0), (4, 1, None, T0)],
+                                 "request_id long, card_id long, expected_amount decimal(12,2), requested_at timestamp_ntz")
+    # The salt is a made-up secret for the test.
+    out = {r.request_id: r for r in issue_tokens(reqs, cards, "test-salt").collect()}
+    assert [k for k, r in sorted(out.items()) if r.issued] == [1, 4]
+    assert out[1].token != out[4].token and out[1].token == out[1].token.lower()
+    assert len(out[1].token) == 36 and out[1].token.count("-") == 4
+    assert out[1].expires_at == T0 + dt.timedelta(minutes=10) and out[1].used is False
+    assert out[2].token is None and out[3].expires_at is None
+    again = {r.request_id: r.token for r in issue_tokens(reqs, cards, "test-salt").collect()}
+    assert again == {k: r.token for k, r in out.items()}
+
+
+def test_deactivation_keeps_rows_and_records_history(spark):
+    accounts = spark.createDataFrame(
+        [(1, "A1", 10, "CRD", "USD", None, "BLO", "ana", T0, None, None, None, None, None),
+         (2, "A2", 10, "CRD", "USD", None, "ACT", "ana", T0, None, None, None, None, None)],
+        SCHEMAS["card_accounts"])
+    reqs = spark.createDataFrame([(1, "CAN", "ops", T0 + dt.timedelta(days=1), "closing")],
+                                 "account_id long, new_status string, by string, at timestamp_ntz, reason string")
+    updated, history = C.deactivate_accounts(accounts, reqs)
+    u = updated.collect()
+    assert len(u) == 1 and u[0].status == "CAN" and u[0].deactivated_by == "ops" and u[0].account_number == "A1"
+    h = history.collect()
+    assert len(h) == 1 and h[0].status == "BLO" and h[0].operation == "U" and h[0].account_id == 1
