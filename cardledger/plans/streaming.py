@@ -15,66 +15,76 @@ from ..session import run_dir
 from ..sources.tables import Tables
 from ..streaming import jobs as S
 
+# Files taken per micro-batch; each file is a unit of arrival.
+FILES_PER_BATCH = 1000
 
-def streaming_balance(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
+
+def streaming_balance(spark: SparkSession, base: str, source: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Account balances kept current as the ledger streams in (``source`` holds the streamed ledger)."""
     t = Tables(spark, base)
     out = run_dir(spark, "stream-balance")
-    S.stream_balances(spark, S.read_stream(spark, source or base, "ledger_txns", 1), t.card_accounts,
+    S.stream_balances(spark, S.read_stream(spark, source or base, "ledger_txns", files_per_batch), t.card_accounts,
                       t.account_statements, out, f"{out}/_checkpoint")
     return S.final_balances(spark, t.card_accounts, t.account_statements, out)
 
 
-def streaming_risk_alerts(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
+def streaming_risk_alerts(spark: SparkSession, base: str, source: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The first time each credit account's streamed usage reaches 70 and 90 percent."""
     t = Tables(spark, base)
     out = run_dir(spark, "stream-risk")
-    S.stream_balances(spark, S.read_stream(spark, source or base, "ledger_txns", 1), t.card_accounts,
+    S.stream_balances(spark, S.read_stream(spark, source or base, "ledger_txns", files_per_batch), t.card_accounts,
                       t.account_statements, out, f"{out}/_checkpoint", alerts=True)
     alerts = spark.read.parquet(f"{out}/alerts")
     return alerts.select("account_id", "threshold", "usage_percent", "balance", "credit_limit", "batch_id")
 
 
-def streaming_ledger_ingest(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
+def streaming_ledger_ingest(spark: SparkSession, base: str, source: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Validated ledger rows appended once per id as the ledger streams in."""
     t = Tables(spark, base)
     out = run_dir(spark, "stream-ingest")
-    S.stream_ledger_ingest(spark, S.read_stream(spark, source or base, "ledger_txns", 1), t.payment_cards,
+    S.stream_ledger_ingest(spark, S.read_stream(spark, source or base, "ledger_txns", files_per_batch), t.payment_cards,
                            t.card_accounts, out, f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/ledger_txns").select("id", "amount", "card_id", "created_at")
 
 
-def streaming_duplicate_alerts(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
+def streaming_duplicate_alerts(spark: SparkSession, base: str, source: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Repeated postings within five minutes, alerted as the ledger streams in."""
     out = run_dir(spark, "stream-duplicates")
-    S.stream_duplicate_alerts(spark, S.read_stream(spark, source or base, "ledger_txns", 1), out,
+    S.stream_duplicate_alerts(spark, S.read_stream(spark, source or base, "ledger_txns", files_per_batch), out,
                               f"{out}/_checkpoint")
     return S.final_duplicate_alerts(spark, out)
 
 
-def streaming_international_alerts(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
+def streaming_international_alerts(spark: SparkSession, base: str, source: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """International postings classified against travel windows as they stream in."""
     t = Tables(spark, base)
     out = run_dir(spark, "stream-travel")
-    S.stream_international_alerts(spark, S.read_stream(spark, source or base, "ledger_txns", 1),
+    S.stream_international_alerts(spark, S.read_stream(spark, source or base, "ledger_txns", files_per_batch),
                                   t.payment_cards, t.travel_reports, out, f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/alerts").drop("batch_id", "batch")
 
 
-def streaming_authorization(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
+def streaming_authorization(spark: SparkSession, base: str, source: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Idempotent authorization of the submission stream in arrival order."""
     t = Tables(spark, base)
     out = run_dir(spark, "stream-auth")
-    S.stream_authorize(spark, S.read_stream(spark, source or base, "auth_submissions", 1), t, out,
+    S.stream_authorize(spark, S.read_stream(spark, source or base, "auth_submissions", files_per_batch), t, out,
                        f"{out}/_checkpoint")
     return S.final_responses(spark, out)
 
 
-def streaming_change_history(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
+def streaming_change_history(spark: SparkSession, base: str, source: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Account before-images produced as the change feed streams in."""
     t = Tables(spark, base)
     out = run_dir(spark, "stream-history")
-    S.stream_change_history(spark, S.read_stream(spark, source or base, "entity_changes", 1), t, H.ACCOUNT,
+    S.stream_change_history(spark, S.read_stream(spark, source or base, "entity_changes", files_per_batch), t, H.ACCOUNT,
                             out, f"{out}/_checkpoint")
     history = S.final_history(spark, H.ACCOUNT, out)
     if history is None:

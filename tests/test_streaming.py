@@ -46,30 +46,30 @@ def odd_parts(data_root, tmp_path_factory):
 
 def test_streaming_balance_equals_batch(spark, odd_parts):
     base, src = odd_parts
-    assert rows_of(P.streaming_balance(spark, base, src)) == rows_of(PB.account_balances(spark, base))
+    assert rows_of(P.streaming_balance(spark, base, src, 1)) == rows_of(PB.account_balances(spark, base))
 
 
 def test_streaming_ingest_equals_batch(spark, odd_parts):
     base, src = odd_parts
-    got = P.streaming_ledger_ingest(spark, base, src)
+    got = P.streaming_ledger_ingest(spark, base, src, 1)
     want = PI.ledger_ingest(spark, base).select("id", "amount", "card_id", "created_at")
     assert rows_of(got) == rows_of(want)
 
 
 def test_streaming_duplicates_equal_batch(spark, odd_parts):
     base, src = odd_parts
-    assert rows_of(P.streaming_duplicate_alerts(spark, base, src)) == rows_of(PR.duplicate_log(spark, base))
+    assert rows_of(P.streaming_duplicate_alerts(spark, base, src, 1)) == rows_of(PR.duplicate_log(spark, base))
 
 
 def test_streaming_travel_equals_batch(spark, odd_parts):
     base, src = odd_parts
     want = PR.international_travel_audit(spark, base).select("transaction_id", "report_id", "card_id", "travel_status")
-    assert rows_of(P.streaming_international_alerts(spark, base, src)) == rows_of(want)
+    assert rows_of(P.streaming_international_alerts(spark, base, src, 1)) == rows_of(want)
 
 
 def test_streaming_authorization_answers_once(spark, odd_parts):
     base, src = odd_parts
-    got = P.streaming_authorization(spark, base, src)
+    got = P.streaming_authorization(spark, base, src, 1)
     ids = [r.request_id for r in got.collect()]
     want = [r.request_id for r in PA.idempotent_authorization(spark, base).collect()]
     assert sorted(ids) == sorted(set(want))
@@ -78,7 +78,7 @@ def test_streaming_authorization_answers_once(spark, odd_parts):
 def test_streaming_history_equals_batch(spark, odd_parts):
     from cardledger.plans import history as PH
     base, src = odd_parts
-    assert rows_of(P.streaming_change_history(spark, base, src)) == rows_of(PH.account_history(spark, base))
+    assert rows_of(P.streaming_change_history(spark, base, src, 1)) == rows_of(PH.account_history(spark, base))
 
 
 def test_balance_restart_from_checkpoint(spark, data_root, tmp_path):
@@ -119,6 +119,6 @@ def test_streaming_authorization_matches_arrival_order_walk(spark, odd_parts):
     base, src = odd_parts
     want = in_order(base, with_tokens=True, arrival=True)
     got = {r.request_id: (r.outcome_code, r.approved, r.is_replay)
-           for r in P.streaming_authorization(spark, base, src).collect()}
+           for r in P.streaming_authorization(spark, base, src, 1).collect()}
     diff = {k: (got.get(k), v) for k, v in want.items() if got.get(k) != v}
     assert not diff, list(diff.items())[:10]
