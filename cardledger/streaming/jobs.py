@@ -162,10 +162,16 @@ def stream_duplicate_alerts(spark: SparkSession, ledger: DataFrame, out: str, ch
                 .where(F.col("card_id").isNotNull() & F.col("amount").isNotNull()
                        & F.col("merchant_name").isNotNull() & F.col("authorization_code").isNotNull()))
         storage.append_once(spark, rows.dropDuplicates(["id"]), f"{out}/seen", ["id"])
-        seen = spark.read.parquet(f"{out}/seen")
+        # Only rows from the earliest new row on can change: load them and the five minutes before,
+        # a time filter the Parquet scan prunes on.
+        lo = rows.select(F.min("created_at")).scalar()
+        hi = rows.select(F.max("created_at")).scalar()
+        window = F.expr("INTERVAL 5 MINUTES")
+        seen = (spark.read.parquet(f"{out}/seen")
+                .where((F.col("created_at") >= lo - window) & (F.col("created_at") <= hi + window)))
         touched = seen.join(rows.select(*keys).distinct(), keys, "left_semi")
         near = nearest_earlier_same_table(touched, keys, "created_at", "id", FIVE_MINUTES_US)
-        (near.where(F.col("match_id").isNotNull())
+        (near.where(F.col("match_id").isNotNull() & (F.col("created_at") >= lo))
          .select(F.col("id").alias("transaction_id"), F.col("match_id").alias("duplicate_of"),
                  F.lit(False).alias("resolved"), F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}"))
