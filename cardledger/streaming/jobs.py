@@ -291,7 +291,6 @@ def stream_change_history(spark: SparkSession, changes: DataFrame, tables, entit
     it touched from all their stored changes, in ``seq`` order, against the
     stored current rows, so a change arriving late still lands in its place.
     """
-    current = H.current_rows(tables, entity)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         mine = df.where(F.col("entity") == entity.name).dropDuplicates(["seq"])
@@ -299,6 +298,7 @@ def stream_change_history(spark: SparkSession, changes: DataFrame, tables, entit
         stored = spark.read.schema(SCHEMAS["entity_changes"]).parquet(f"{out}/changes")
         touched = stored.join(mine.select("entity_id").distinct(), "entity_id", "left_semi")
         referenced = H.referenced_ids(tables, entity, H.delete_keys(touched, entity))
+        current = H.current_rows(tables, entity, H.changed_keys(touched, entity))
         classified = H.classify(touched, current, referenced, entity)
         history = H.before_images(classified, current, entity)
         (history.withColumn("batch_id", F.lit(batch_id))
