@@ -57,3 +57,29 @@ def test_balances_from_ingested_ledger_skip_dedupe(spark, data_root, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "hashpartitioning(id#" in slow_plan and "hashpartitioning(id#" not in fast_plan
     assert rows_of(fast) == rows_of(slow)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_balance_after_every_row_equals_current(spark, data_root, folder):
+    from .conftest import rows_of
+    base = f"{data_root}/{folder}"
+    late = P.balance_as_of(spark, base, "2030-01-01 00:00:00")
+    assert rows_of(late) == rows_of(P.account_balances(spark, base))
+
+
+def test_backfilled_chain_plus_later_rows_equals_balance_without_statements(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from cardledger.operators import balances as OB
+    from cardledger.plans import statements as PS
+    from cardledger.sources.tables import Tables
+    from .conftest import rows_of
+    base = f"{data_root}/sf0.01"
+    t = Tables(spark, base)
+    chain = PS.statement_backfill(spark, base)
+    last = (chain.where(F.col("cutoff_date") == F.lit("2025-03-15").cast("date"))
+            .select("account_id", "cutoff_date", "opening_balance", "closing_balance",
+                    F.col("account_id").alias("id")))
+    with_last = OB.realtime_balance(t.card_accounts, last, t.ledger_txns)
+    no_statements = OB.realtime_balance(t.card_accounts, t.account_statements.where(F.lit(False)), t.ledger_txns)
+    assert rows_of(with_last) == rows_of(no_statements)
