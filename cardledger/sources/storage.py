@@ -62,13 +62,12 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str, version: str,
     never read.
     """
     markers = read_or_none(spark, f"{root}/{MARKERS}", MARKER_SCHEMA)
-    if markers is not None and markers.where(F.col("version") == version).limit(1).count():
+    if markers is not None and not markers.where(F.col("version") == version).isEmpty():
         return markers.where(F.col("version") == version).first()["path"]
     path = f"{root}/version={version}"
     df.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
-    dupes = written.groupBy(*unique_keys).count().where("count > 1").limit(1).count()
-    if dupes:
+    if not written.groupBy(*unique_keys).count().where("count > 1").isEmpty():
         raise ValueError(f"{root}: key {unique_keys} repeats in version {version}; not published")
     rows = written.count()
     (spark.createDataFrame([(version, path, rows)], MARKER_SCHEMA)

@@ -54,12 +54,13 @@ def _batch_writer(path: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema_of: DataFrame) -> DataFrame:
-    """The newest batch's row per key among written micro-batches (empty when none)."""
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], empty: DataFrame) -> DataFrame:
+    """The newest batch's row per key among written micro-batches; ``empty`` (with the result's
+    columns) when nothing was written."""
     written = storage.read_or_none(spark, path)
-    cols = [c for c in schema_of.columns if c not in keys]
+    cols = [c for c in empty.columns if c not in keys]
     if written is None:
-        return schema_of.limit(0)
+        return empty
     return (written.groupBy(*keys).agg(F.max(F.struct("batch_id", *cols)).alias("l"))
             .select(*keys, *[F.col(f"l.{c}").alias(c) for c in cols]))
 
