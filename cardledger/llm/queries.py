@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import mixing, quality, sharding, simhash
+from cardledger.llm import decontamination, mixing, passages, quality, sharding, simhash
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -32,3 +32,15 @@ def balanced_shards(spark: SparkSession, base: str) -> DataFrame:
     """The shard of near equal bytes that each document goes to, copies together, and its slot in it."""
     return sharding.shards_by_bytes(documents(spark, base)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document stand in passages that repeat in the corpus, and a digest of the rest."""
+    return passages.without_repeats(documents(spark, base)).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Which benchmark items each document quotes, and how many of its words."""
+    found = decontamination.benchmark_matches(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
