@@ -19,11 +19,11 @@ QUESTIONS = "bucket int, chunk int, hashes binary"
 ANSWERS = "chunk int, bucket int, hashes binary"
 
 
-def chunked(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(chunk, doc_id, text) and the number of leading bits of a hash that name its bucket."""
+def chunked(docs: DataFrame, *more: str) -> tuple[DataFrame, int]:
+    """(chunk, doc_id, text, *more) and the number of leading bits of a hash that name its bucket."""
     chunks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES + 1
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk")
-    return docs.select(chunk, "doc_id", "text"), max(1, int(chunks - 1).bit_length())
+    return docs.select(chunk, "doc_id", "text", *more), max(1, int(chunks - 1).bit_length())
 
 
 def in_order(table: pa.Table) -> pa.Table:

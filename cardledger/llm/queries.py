@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import decontamination, mixing, passages, quality, sharding, simhash
+from cardledger.llm import decontamination, language_model, mixing, passages, quality, sharding, simhash, tokens
+from cardledger.session import run_dir
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -44,3 +47,19 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     found = decontamination.benchmark_matches(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of each document, written in doc_id order and read back: where they start, how many, and their checksum.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = run_dir(spark, "tokens")
+    tokens.write_tokens(documents(spark, base), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return tokens.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def text_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How probable each document is to a byte model and to word counts that never saw a seventh of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return language_model.score_texts(documents(spark, base), held_out)
