@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.llm import texts as T
+
 CHUNK_BYTES = 16 << 20
 QUESTIONS = "bucket int, chunk int, hashes binary"
 ANSWERS = "chunk int, bucket int, hashes binary"
@@ -93,4 +95,4 @@ def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Whether each value is one of the sorted known ones."""
     if not len(known):
         return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+    return known[np.minimum(T.places(known, values), len(known) - 1)] == values

@@ -287,5 +287,5 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 def parts_of_scores(table: pa.Table, keys: np.ndarray, logs: np.ndarray):
     """For each slice of a chunk: score, bytes and words of each text, and its word hashes."""
     for _, own, offsets, words, bounds in parts_of(table):
-        total = np.concatenate([[0.0], np.cumsum(logs[np.searchsorted(keys, own)])])
+        total = np.concatenate([[0.0], np.cumsum(logs[T.places(keys, own)])])
         yield total[offsets[1:]] - total[offsets[:-1]], np.diff(offsets), np.diff(bounds), words

@@ -142,3 +142,11 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=total[1:])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def places(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands or would stand among the sorted known ones; sorted first, which keeps the search in the cache."""
+    order = np.argsort(values)
+    out = np.empty(len(values), np.int64)
+    out[order] = np.searchsorted(known, values[order])
+    return out

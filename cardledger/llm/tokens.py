@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,22 @@ LEVEL = 3
 DICTIONARY_BYTES = 112_640
 #: About so many documents, drawn by their doc_id, train the dictionary; every document is compressed with it.
 SAMPLE_DOCS = 2000
-#: Known pieces that a worker keeps between texts.
-MOST_PIECES = 400_000
+#: Known pieces of text from which a worker forgets those that it met only once.
+MOST_PIECES = 300_000
 #: A blank between two characters that are none: no token spans it, and it belongs to the token after it.
 SEAM = re.compile(r"(?<=\S) (?=\S)")
+#: Latin letters and then signs: every vocabulary of this kind cuts such a word between the two.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+def byte_letters() -> dict[int, str]:
+    """The character that a byte-level vocabulary writes for each byte: printable Latin-1 as it is, the others from U+0100 on."""
+    shown = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("ÿ") + 1)} - {0xAD}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = byte_letters()
 
 
 class Numbers(dict):
@@ -54,12 +67,35 @@ class Encoder:
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.forget()
+        tokenizer = Tokenizer.from_str(tokenizer)
+        self.split, self.merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self.numbers, self.ids, self.starts = Numbers(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.unsafe, self.uses, self.signs = np.zeros(0, bool), np.zeros(0, np.int64), {}
 
     def forget(self) -> None:
-        self.numbers, self.ids, self.starts, self.unsafe = Numbers(), np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, bool)
+        """Keep the pieces met more than once."""
+        self.signs = {}
+        stays = np.flatnonzero(self.uses > 1)
+        keys, sizes = list(self.numbers), np.diff(self.starts)[stays]
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        self.ids = self.ids[np.repeat(self.starts[stays] - starts[:-1], sizes) + np.arange(starts[-1])]
+        self.numbers, self.starts = Numbers((keys[i], n) for n, i in enumerate(stays.tolist())), starts
+        self.unsafe, self.uses = self.unsafe[stays], np.zeros(len(stays), np.int64)
+
+    def encode_piece(self, key) -> list[int]:
+        if isinstance(key, str):
+            if plain := PLAIN_WORD.fullmatch(key):
+                letters, signs = plain.groups()
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = [t.id for t in self.merge(BYTE_LETTERS[ord(" ")] + letters)]
+                if signs and signs not in self.signs:
+                    self.signs[signs] = [t.id for t in self.merge(signs)]
+                return ids + self.signs[signs] if signs else ids
+            text = " " + key
+        else:
+            text = key[0] if key[1] else " " + key[0]
+        return [t.id for part, _ in self.split(text) for t in self.merge(part)]
 
     def learn(self) -> None:
         """Encode the keys numbered since last time.
@@ -67,14 +103,14 @@ class Encoder:
         A word stands for itself after a blank, (text, True) for the opening of a text and (text, False) for
         what follows a blank at a seam. Only a word, or an opening word, can be unsafe to encode alone.
         """
-        new = list(self.numbers)[len(self.unsafe):]
-        pieces = [" " + k if isinstance(k, str) else k[0] if k[1] else " " + k[0] for k in new]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        new = list(islice(self.numbers, len(self.unsafe), None))
+        found = [self.encode_piece(k) for k in new]
         unsafe = [(not k or k[0].isspace() or k[-1].isspace()) if isinstance(k, str) else len(k) == 2 and k[1] and k[0][-1:].isspace() for k in new]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, counts.sum())])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, counts.sum())])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
         self.unsafe = np.concatenate([self.unsafe, np.array(unsafe, bool)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
 
     def encode(self, texts: list[str | None], end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the offset of each text."""
@@ -94,6 +130,7 @@ class Encoder:
                 codes[i] = np.fromiter(map(number, words), np.int64, len(words))
         self.learn()
         pieces, words = np.concatenate(codes), np.fromiter(map(len, codes), np.int64, len(codes))
+        self.uses += np.bincount(pieces, minlength=len(self.uses))
         sizes = self.starts[pieces + 1] - self.starts[pieces]
         total = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.starts[pieces] - total[:-1], sizes) + np.arange(total[-1])]
