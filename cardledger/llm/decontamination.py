@@ -142,3 +142,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = SIZE, n
 
     docs = docs.select("doc_id", "text")
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_hit long, items array<string>, near_items array<string>")
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, size: int = SIZE) -> DataFrame:
+    """``docs`` without the rows that quote a passage of the benchmark; all columns, and rows without doc_id, stay."""
+    leaked = benchmark_matches(docs, benchmark, size).where("n_hit > 0").select(F.col("doc_id").alias("_leaked"))
+    return docs.join(leaked, docs["doc_id"] == F.col("_leaked"), "left_anti")

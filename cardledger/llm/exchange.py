@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,3 +97,58 @@ def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(values), bool)
     return known[np.minimum(T.places(known, values), len(known) - 1)] == values
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed byte planes."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes())
+
+
+def spread_out(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted different keys with the sum of their counts."""
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts, first)
+
+
+COUNT_QUESTIONS = "bucket int, chunk int, hashes binary, counts binary"
+COUNT_ANSWERS = "chunk int, bucket int, counts binary"
+
+
+def ask_counts(chunk: int, hashes: np.ndarray, bits: int, width: int) -> pa.Table:
+    """Rows that report each different hash (as ``leading``) with its count in this chunk."""
+    rest = np.uint64(min(64 - bits, 8 * width - 2))
+    values, counts = np.unique(hashes, return_counts=True)
+    edges = np.searchsorted(values >> rest, np.arange((1 << bits) + 1, dtype=np.uint64))
+    full = np.flatnonzero(np.diff(edges))
+    low = values & ((np.uint64(1) << rest) - np.uint64(1))
+    return pa.table({"bucket": pa.array(full, pa.int32()), "chunk": pa.array(np.full(len(full), chunk), pa.int32()),
+                     "hashes": pa.array([packed(low[edges[b]:edges[b + 1]], width) for b in full], pa.binary()),
+                     "counts": pa.array([squeezed(counts[edges[b]:edges[b + 1]]) for b in full], pa.binary())})
+
+
+def answer_counts(width: int):
+    """For the rows of one bucket, the count in the whole corpus of each hash, in the order of the question."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        asked = [unpacked(x, width) for x in rows["hashes"].to_pylist()]
+        values, counts = totals(np.concatenate(asked), np.concatenate([spread_out(x) for x in rows["counts"].to_pylist()]))
+        return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "counts": pa.array([squeezed(counts[np.searchsorted(values, a)]) for a in asked], pa.binary())})
+
+    return run
+
+
+def counts_of(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The corpus count of each hash that ``ask_counts`` reported."""
+    if not len(hashes):
+        return np.zeros(0, np.int64)
+    found = np.concatenate([spread_out(x) for x in answers.sort_by("bucket")["counts"].to_pylist()]).astype(np.int64)
+    return found[np.unique(hashes, return_inverse=True)[1]]

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,26 +40,6 @@ FRACTION = 1 << 13
 U = np.uint64
 
 
-def squeezed(values: np.ndarray) -> bytes:
-    """Whole numbers as compressed byte planes."""
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes())
-
-
-def spread_out(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
-
-
-def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted different keys with the sum of their counts."""
-    if not len(keys):
-        return keys, counts
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts, first)
-
-
 def sequences(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The key of each byte with its context, end bytes included, and the offsets of the texts."""
     stream = np.concatenate([np.full(DEPTH, END, np.uint8), np.insert(text, np.repeat(at[1:], DEPTH), END)]).astype(U)
@@ -119,7 +98,7 @@ class Branch:
         self.levels = []
         for level in range(8):
             bit = (keys >> U(7 - level) & U(1)).astype(bool)
-            nodes, both = totals(decisions(keys, level), np.stack([counts * ~bit, counts * bit], 1))
+            nodes, both = X.totals(decisions(keys, level), np.stack([counts * ~bit, counts * bit], 1))
             below = None
             if longer:
                 child, _, _, logs = longer.levels[level]
@@ -154,7 +133,7 @@ def tree(keys: np.ndarray, counts: np.ndarray) -> list[Branch]:
     out: list[Branch] = []
     for depth in range(DEPTH, 1, -1):
         if depth < DEPTH:
-            keys, counts = totals(keys >> U(16) << U(8) | keys & U(255), counts)
+            keys, counts = X.totals(keys >> U(16) << U(8) | keys & U(255), counts)
         out.append(Branch(keys, counts, out[-1] if out else None))
     return out
 
@@ -171,13 +150,13 @@ def questions_of(bits: int):
                 use = np.repeat(learns, np.diff(edges))
                 known, counts = np.unique(values[use], return_counts=True)
                 rest = np.unique(values[~use])
-                into.append(totals(np.concatenate([known, rest]), np.concatenate([counts, np.zeros(len(rest), np.int64)])))
+                into.append(X.totals(np.concatenate([known, rest]), np.concatenate([counts, np.zeros(len(rest), np.int64)])))
         rows = []
         for found, size in ((grams, KEY_BITS), (words, 64)):
-            keys, counts = totals(*(np.concatenate(x) for x in zip(*found)))
+            keys, counts = X.totals(*(np.concatenate(x) for x in zip(*found)))
             edges = np.searchsorted(keys >> U(size - bits), np.arange((1 << bits) + 1, dtype=U))
             rows.append([(keys[a:b], counts[a:b]) for a, b in zip(edges[:-1], edges[1:])])
-        pack = lambda keys, counts: (squeezed(np.diff(keys, prepend=U(0))), squeezed(counts))
+        pack = lambda keys, counts: (X.squeezed(np.diff(keys, prepend=U(0))), X.squeezed(counts))
         packed = [[*pack(*g), *pack(*w)] for g, w in zip(*rows)]
         return pa.table([pa.array(range(1 << bits), pa.int32()), pa.array([table["chunk"][0].as_py()] * (1 << bits), pa.int32()),
                          *(pa.array(x, pa.binary()) for x in zip(*packed))], QUESTION_NAMES)
@@ -191,9 +170,9 @@ QUESTIONS = "bucket int, chunk int, grams binary, gram_counts binary, words bina
 
 def merged(rows: pa.Table, name: str) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Each chunk's keys, and all different keys with their counts."""
-    keys = [np.cumsum(spread_out(x), dtype=U) for x in rows[f"{name}s"].to_pylist()]
-    counts = [spread_out(x).astype(np.int64) for x in rows[f"{name}_counts"].to_pylist()]
-    return keys, *totals(np.concatenate(keys), np.concatenate(counts))
+    keys = [np.cumsum(X.spread_out(x), dtype=U) for x in rows[f"{name}s"].to_pylist()]
+    counts = [X.spread_out(x).astype(np.int64) for x in rows[f"{name}_counts"].to_pylist()]
+    return keys, *X.totals(np.concatenate(keys), np.concatenate(counts))
 
 
 def summarize(rows: pa.Table) -> pa.Table:
@@ -239,8 +218,8 @@ def answers_of(top: list[list]):
         found = np.rint(-found * FRACTION).astype(np.int64)
         words, known, totals_of = merged(rows, "word")
         return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "grams": rows["grams"],
-                         "logs": pa.array([squeezed(found[np.searchsorted(keys, k)]) for k in asked], pa.binary()),
-                         "word_counts": pa.array([squeezed(totals_of[np.searchsorted(known, k)]) for k in words], pa.binary())})
+                         "logs": pa.array([X.squeezed(found[np.searchsorted(keys, k)]) for k in asked], pa.binary()),
+                         "word_counts": pa.array([X.squeezed(totals_of[np.searchsorted(known, k)]) for k in words], pa.binary())})
 
     return run
 
@@ -263,9 +242,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, answers = X.in_order(table), answers.sort_by("bucket")
-        keys = np.concatenate([np.cumsum(spread_out(x), dtype=U) for x in answers["grams"].to_pylist()])
-        logs = np.concatenate([spread_out(x) for x in answers["logs"].to_pylist()]) / -FRACTION
-        counts = np.concatenate([spread_out(x).astype(np.int64) for x in answers["word_counts"].to_pylist()])
+        keys = np.concatenate([np.cumsum(X.spread_out(x), dtype=U) for x in answers["grams"].to_pylist()])
+        logs = np.concatenate([X.spread_out(x) for x in answers["logs"].to_pylist()]) / -FRACTION
+        counts = np.concatenate([X.spread_out(x).astype(np.int64) for x in answers["word_counts"].to_pylist()])
         found = list(parts_of_scores(table, keys, logs))
         score, size, bounds = (np.concatenate([f[i] for f in found]) for i in range(3))
         words, inverse = np.unique(np.concatenate([END_WORD, *(f[3] for f in found)]), return_inverse=True)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import decontamination, language_model, mixing, passages, quality, sharding, simhash, tokens
+from cardledger.llm import decontamination, language_model, mixing, passages, quality, sharding, simhash, suffixes, tokens
 from cardledger.session import run_dir
 
 
@@ -63,3 +63,8 @@ def text_scores(spark: SparkSession, base: str) -> DataFrame:
     """How probable each document is to a byte model and to word counts that never saw a seventh of them."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
     return language_model.score_texts(documents(spark, base), held_out)
+
+
+def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """How many bytes of each document stand in long strings that repeat in the corpus, and a digest of the rest."""
+    return suffixes.without_repeats(documents(spark, base)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
