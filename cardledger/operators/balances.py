@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import is_code
-from ..functions.money import MONEY, usage_percent
+from ..functions.money import MONEY, WIDE_MONEY, usage_percent
 from ..functions.timing import EPOCH_CHECKPOINT, date_literal, midnight
 from .ledger import daily_movement
 
@@ -20,8 +20,8 @@ from .ledger import daily_movement
 def newest_statement(statements: DataFrame, before: Column | None = None) -> DataFrame:
     """Newest statement per account: latest ``cutoff_date``, ties to the highest id.
 
-    Written as ``max(struct(cutoff_date, id, ...))`` so it is a partial and final
-    hash aggregate: each map task keeps one row per account before the shuffle.
+    Written as ``max(struct(cutoff_date, id, ...))`` so it is aggregated in part and
+    then in full: each map task keeps one row per account before the shuffle.
     ``before`` optionally restricts the candidates (e.g. cutoffs before a date).
     """
     rows = statements if before is None else statements.where(before)
@@ -60,7 +60,7 @@ def movement_since(checkpoints: DataFrame, movement: DataFrame,
     keys = [F.col(f"cp.{c}").alias(c) for c in checkpoints.columns]
     return (checkpoints.alias("cp").join(m, cond, "left")
             .groupBy(*keys)
-            .agg(F.coalesce(F.sum("m.net"), F.lit(0)).cast(MONEY).alias("delta")))
+            .agg(F.coalesce(F.sum("m.net"), F.lit(0)).cast(WIDE_MONEY).alias("delta")))
 
 
 def ledger_delta(accounts: DataFrame, statements: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def realtime_balance(accounts: DataFrame, statements: DataFrame, ledger: DataFra
     cp = latest_statement(accounts, statements)
     return (movement_since(cp, daily_movement(ledger, ids_unique=ids_unique))
             .select("account_id",
-                    (F.col("closing_balance") + F.col("delta")).cast(MONEY).alias("current_balance")))
+                    (F.col("closing_balance") + F.col("delta")).cast(WIDE_MONEY).alias("current_balance")))
 
 
 def balance_as_of(accounts: DataFrame, statements: DataFrame, ledger: DataFrame, at: Column) -> DataFrame:
@@ -90,7 +90,7 @@ def balance_as_of(accounts: DataFrame, statements: DataFrame, ledger: DataFrame,
     cp = latest_statement(accounts, statements, before=midnight("cutoff_date") <= at)
     return (movement_since(cp, daily_movement(ledger, upto=at))
             .select("account_id",
-                    (F.col("closing_balance") + F.col("delta")).cast(MONEY).alias("balance")))
+                    (F.col("closing_balance") + F.col("delta")).cast(WIDE_MONEY).alias("balance")))
 
 
 def balance_snapshot(accounts: DataFrame, balances: DataFrame, now: Column) -> DataFrame:
@@ -105,5 +105,5 @@ def balance_snapshot(accounts: DataFrame, balances: DataFrame, now: Column) -> D
     return (crd.join(balances, "account_id", "inner")
             .select("account_id", "account_number", "credit_limit", "current_balance",
                     usage_percent("current_balance", "credit_limit").alias("usage_percent"),
-                    (F.col("credit_limit") - F.col("current_balance")).cast(MONEY).alias("available_credit"),
+                    (F.col("credit_limit") - F.col("current_balance")).cast(WIDE_MONEY).alias("available_credit"),
                     now.alias("computed_at")))

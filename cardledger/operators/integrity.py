@@ -48,7 +48,7 @@ MAX_LENGTH = {
 }
 JSON_COLUMNS = {"ledger_txns": ["raw_payload"], "auth_submissions": ["raw_payload"]}
 UUID_COLUMNS = {"txn_tokens": ["token"], "auth_submissions": ["token"]}
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # Row identity used in violation reports.
 ROW_KEY = {"auth_submissions": "request_id", "txn_tokens": "token", "entity_changes": "seq"}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import code, describe, is_code, STATUSES, TRANSACTION_ORIGINS, TRANSACTION_TYPES
-from ..functions.money import MONEY, usage_percent
+from ..functions.money import MONEY, WIDE_MONEY, usage_percent
 from ..functions.payload import json_fields, valid_json
 from ..functions.timing import FIVE_MINUTES_US, midnight
 from .ledger import unique_rows
@@ -56,7 +56,7 @@ def credit_risk_live(accounts: DataFrame, cards: DataFrame, balances: DataFrame)
             .where(F.col("usage_percent") >= 70))
     return rows.select(
         "card_id", "cardholder_name", "account_number", "credit_limit", "current_balance",
-        (F.col("credit_limit") - F.col("current_balance")).cast(MONEY).alias("available_credit"),
+        (F.col("credit_limit") - F.col("current_balance")).cast(WIDE_MONEY).alias("available_credit"),
         "usage_percent",
         F.when(F.col("usage_percent") <= 90, "MEDIUM").otherwise("HIGH").alias("risk"))
 
@@ -282,7 +282,7 @@ def usage_percentiles(snapshot: DataFrame, quantiles=QUANTILES, accuracy: int =
     ps = F.array(*[F.lit(float(q)) for q in quantiles])
     return (agg.select(F.explode(F.arrays_zip(ps.alias("p"), F.col("v").alias("usage_value"))).alias("z"),
                        "accounts")
-            .select(F.col("z.p").alias("p"), F.col("z.usage_value").cast("decimal(7,2)").alias("usage_value"),
+            .select(F.col("z.p").alias("p"), F.col("z.usage_value").try_cast("decimal(7,2)").alias("usage_value"),
                     "accounts"))
 
 

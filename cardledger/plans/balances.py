@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import is_code
-from ..functions.money import usage_percent
+from ..functions.money import in_report_types, usage_percent
 from ..functions.timing import ts_literal
 from ..operators import balances as B
 from ..session import run_dir
@@ -28,13 +30,13 @@ def latest_statement(spark: SparkSession, base: str) -> DataFrame:
 def ledger_delta(spark: SparkSession, base: str) -> DataFrame:
     """Signed ledger movement of every account after its checkpoint's midnight."""
     t = Tables(spark, base)
-    return B.ledger_delta(t.card_accounts, t.account_statements, t.ledger_txns)
+    return in_report_types(B.ledger_delta(t.card_accounts, t.account_statements, t.ledger_txns))
 
 
 def account_balances(spark: SparkSession, base: str) -> DataFrame:
     """Current balance of every account: checkpoint closing plus movement since."""
     t = Tables(spark, base)
-    return B.realtime_balance(t.card_accounts, t.account_statements, t.ledger_txns)
+    return in_report_types(B.realtime_balance(t.card_accounts, t.account_statements, t.ledger_txns))
 
 
 def balances_from_ingested(spark: SparkSession, base: str, ledger_path: str) -> DataFrame:
@@ -45,13 +47,13 @@ def balances_from_ingested(spark: SparkSession, base: str, ledger_path: str) ->
     """
     t = Tables(spark, base)
     ledger = spark.read.schema(SCHEMAS["ledger_txns"]).parquet(ledger_path)
-    return B.realtime_balance(t.card_accounts, t.account_statements, ledger, ids_unique=True)
+    return in_report_types(B.realtime_balance(t.card_accounts, t.account_statements, ledger, ids_unique=True))
 
 
 def balance_as_of(spark: SparkSession, base: str, at: str = BALANCE_AS_OF) -> DataFrame:
     """Balance of every account as it stood at ``at``."""
     t = Tables(spark, base)
-    return B.balance_as_of(t.card_accounts, t.account_statements, t.ledger_txns, ts_literal(at))
+    return in_report_types(B.balance_as_of(t.card_accounts, t.account_statements, t.ledger_txns, ts_literal(at)))
 
 
 def balance_snapshot(spark: SparkSession, base: str, now: str = SNAPSHOT_NOW) -> DataFrame:
@@ -59,7 +61,7 @@ def balance_snapshot(spark: SparkSession, base: str, now: str = SNAPSHOT_NOW) ->
     t = Tables(spark, base)
     accounts = t.card_accounts
     balances = B.realtime_balance(accounts, t.account_statements, t.ledger_txns)
-    return B.balance_snapshot(accounts, balances, ts_literal(now))
+    return in_report_types(B.balance_snapshot(accounts, balances, ts_literal(now)))
 
 
 def person_exposure(spark: SparkSession, base: str) -> DataFrame:
@@ -73,8 +75,8 @@ def person_exposure(spark: SparkSession, base: str) -> DataFrame:
     return (crd.join(balances, "account_id")
             .groupBy("person_id")
             .agg(F.count("*").alias("crd_accounts"),
-                 F.sum("credit_limit").cast("decimal(14,2)").alias("total_limit"),
-                 F.sum("current_balance").cast("decimal(14,2)").alias("total_balance"))
+                 F.sum("credit_limit").try_cast("decimal(14,2)").alias("total_limit"),
+                 F.sum("current_balance").try_cast("decimal(14,2)").alias("total_balance"))
             .join(persons, "person_id", "left_semi")
             .select("person_id", "crd_accounts", "total_limit", "total_balance",
                     usage_percent("total_balance", "total_limit", "decimal(9,2)").alias("usage_percent")))
@@ -84,11 +86,11 @@ def person_exposure(spark: SparkSession, base: str) -> DataFrame:
 def refresh_snapshot(spark: SparkSession, base: str, root: str, now: str = SNAPSHOT_NOW) -> DataFrame:
     """Recompute the credit snapshot and publish it as a new version under ``root``.
 
-    The version is named after ``now``. It is written completely, checked for
+    Every refresh is a version of its own, so a repeat shows the ledger as it is then. It is written completely, checked for
     a unique ``account_id`` and only then published; readers of ``root`` see
     the previous version until then. Returns the published version.
     """
-    version = now.replace(" ", "T").replace(":", "")
+    version = f"{now.replace(' ', 'T').replace(':', '')}-{uuid.uuid4().hex[:12]}"
     storage.publish_version(spark, balance_snapshot(spark, base, now), root, version, ["account_id"])
     return storage.read_published(spark, root)
 

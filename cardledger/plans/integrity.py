@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import integrity as I
-from ..session import run_dir
+from ..session import job_dir, run_dir
 from ..sources import storage
 from ..sources.tables import Tables
 
@@ -83,11 +83,11 @@ def ingest_ledger_batch(spark: SparkSession, tables: Tables, batch: DataFrame, l
 
 
 def ledger_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Load the whole stored ledger as one incoming batch into a fresh ledger folder."""
+    """Load the whole stored ledger as one incoming batch into the validated ledger; a rerun adds nothing."""
     t = Tables(spark, base)
-    out = run_dir(spark, "ledger-ingest")
+    out = job_dir(spark, "ledger-ingest", base)
     ingest_ledger_batch(spark, t, t.ledger_txns, f"{out}/ledger_txns", f"{out}/ledger_quarantine")
-    return spark.read.parquet(f"{out}/ledger_txns")
+    return spark.read.parquet(f"{out}/ledger_txns").join(t.ledger_txns.select("id"), "id", "left_semi")
 
 
 def master_data_load(spark: SparkSession, base: str) -> DataFrame:

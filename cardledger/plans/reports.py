@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.money import in_report_types
 from ..functions.timing import ts_literal
 from ..operators import balances as B
 from ..operators import reports as R
@@ -22,7 +23,7 @@ def credit_risk_live(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     accounts = t.card_accounts
     balances = B.realtime_balance(accounts, t.account_statements, t.ledger_txns)
-    return R.credit_risk_live(accounts, t.payment_cards, balances)
+    return in_report_types(R.credit_risk_live(accounts, t.payment_cards, balances))
 
 
 def credit_risk_snapshot(spark: SparkSession, base: str, now: str = SNAPSHOT_NOW) -> DataFrame:
@@ -31,7 +32,7 @@ def credit_risk_snapshot(spark: SparkSession, base: str, now: str = SNAPSHOT_NOW
     accounts = t.card_accounts
     balances = B.realtime_balance(accounts, t.account_statements, t.ledger_txns)
     snapshot = B.balance_snapshot(accounts, balances, ts_literal(now))
-    return R.credit_risk_snapshot(snapshot, t.payment_cards)
+    return in_report_types(R.credit_risk_snapshot(snapshot, t.payment_cards))
 
 
 def international_travel_audit(spark: SparkSession, base: str) -> DataFrame:

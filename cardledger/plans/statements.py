@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import statements as S
-from ..session import run_dir
+from ..session import job_dir
 from ..sources import storage
 from ..sources.tables import Tables
 
@@ -40,7 +40,7 @@ def append_closed_statements(spark: SparkSession, base: str, target: str,
 
 def statement_close(spark: SparkSession, base: str) -> DataFrame:
     """Close every account's statement at the cutoff and append it to a statement table."""
-    target = f"{run_dir(spark, 'statements')}/account_statements"
+    target = f"{job_dir(spark, 'statements', base)}/account_statements"
     append_closed_statements(spark, base, target)
     return closed_statements(spark, base)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history as H
+from ..functions.money import in_report_types
 from ..session import run_dir
 from ..sources.tables import Tables
 from ..streaming import jobs as S
@@ -37,7 +38,7 @@ def streaming_risk_alerts(spark: SparkSession, base: str, source: str | None = N
     S.stream_balances(spark, S.read_stream(spark, source or base, "ledger_txns", files_per_batch), t.card_accounts,
                       t.account_statements, out, f"{out}/_checkpoint", alerts=True)
     alerts = spark.read.parquet(f"{out}/alerts")
-    return alerts.select("account_id", "threshold", "usage_percent", "balance", "credit_limit", "batch_id")
+    return in_report_types(alerts.select("account_id", "threshold", "usage_percent", "balance", "credit_limit", "batch_id"))
 
 
 def streaming_ledger_ingest(spark: SparkSession, base: str, source: str | None = None,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -46,6 +47,11 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def job_dir(spark: SparkSession, name: str, base: str) -> str:
+    """The lasting folder of a job for one folder of tables: running the job again finds what it wrote before."""
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(base.encode()).hexdigest()[:12]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -13,6 +13,9 @@ files:
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +26,8 @@ from ..session import run_dir
 MARKERS = "_published"
 MARKER_SCHEMA = T.StructType([T.StructField("version", T.StringType()),
                               T.StructField("path", T.StringType()),
-                              T.StructField("rows", T.LongType())])
+                              T.StructField("rows", T.LongType()),
+                              T.StructField("published_at", T.LongType())])
 
 
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -57,28 +61,30 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str, version: str,
                     unique_keys: list[str]) -> str:
     """Write ``df`` as version ``version`` under ``root``, check keys, then publish it.
 
-    A version that is already published is left untouched and returned.
+    A version that is already published is left untouched and returned. Each
+    attempt writes to a folder of its own that only the marker names, so a job
+    stopped before the marker can run again.
     Raises ``ValueError`` when a key repeats; the unpublished folder is then
     never read.
     """
     markers = read_or_none(spark, f"{root}/{MARKERS}", MARKER_SCHEMA)
     if markers is not None and not markers.where(F.col("version") == version).isEmpty():
         return markers.where(F.col("version") == version).first()["path"]
-    path = f"{root}/version={version}"
+    path = f"{root}/version={version}/attempt={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     if not written.groupBy(*unique_keys).count().where("count > 1").isEmpty():
         raise ValueError(f"{root}: key {unique_keys} repeats in version {version}; not published")
     rows = written.count()
-    (spark.createDataFrame([(version, path, rows)], MARKER_SCHEMA)
+    (spark.createDataFrame([(version, path, rows, time.time_ns())], MARKER_SCHEMA)
      .coalesce(1).write.mode("append").parquet(f"{root}/{MARKERS}"))
     return path
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published version under ``root``."""
+    """The version published last under ``root``."""
     markers = read_or_none(spark, f"{root}/{MARKERS}", MARKER_SCHEMA)
     if markers is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    latest = markers.orderBy(F.col("version").desc()).first()
+    latest = markers.orderBy(F.col("published_at").desc()).first()
     return spark.read.parquet(latest["path"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import is_code, signed_amount
-from ..functions.money import MONEY, usage_percent
+from ..functions.money import MONEY, WIDE_MONEY, usage_percent
 from ..functions.timing import FIVE_MINUTES_US, midnight
 from ..operators import authorize as A
 from ..operators import balances as B
@@ -95,14 +95,15 @@ def stream_balances(spark: SparkSession, ledger: DataFrame, accounts: DataFrame,
         if not alerts:
             return
         now = (df.join(cp, "account_id").join(limits, "account_id")
-               .select("account_id", (F.col("closing_balance") + F.col("delta")).cast(MONEY).alias("balance"),
+               .select("account_id", (F.col("closing_balance") + F.col("delta")).cast(WIDE_MONEY).alias("balance"),
                        "credit_limit"))
         now = now.withColumn("usage_percent", usage_percent("balance", "credit_limit"))
         crossed = now.select("*", F.explode(F.array(F.lit(70), F.lit(90))).alias("threshold")).where(
             F.col("usage_percent") >= F.col("threshold"))
         before = storage.read_or_none(spark, f"{out}/alerts")
         if before is not None:
-            before = before.where(F.col("batch_id") < batch_id)
+            # The folder column: files of the batch that is written now are not even listed.
+            before = before.where(F.col("batch") < batch_id)
             crossed = crossed.join(before.select("account_id", "threshold"), ["account_id", "threshold"],
                                    "left_anti")
         (crossed.withColumn("batch_id", F.lit(batch_id))
@@ -116,7 +117,7 @@ def final_balances(spark: SparkSession, accounts: DataFrame, statements: DataFra
     empty = spark.createDataFrame([], "account_id bigint, delta decimal(22,2)")
     moved = latest_per_key(spark, f"{out}/updates", ["account_id"], empty)
     return (cp.join(moved, "account_id", "left")
-            .select("account_id", (F.col("closing_balance") + F.coalesce("delta", F.lit(0))).cast(MONEY)
+            .select("account_id", (F.col("closing_balance") + F.coalesce("delta", F.lit(0))).try_cast(MONEY)
                     .alias("current_balance")))
 
 
@@ -228,9 +229,9 @@ def stream_authorize(spark: SparkSession, submissions: DataFrame, tables, out: s
     posting_cols = ["request_id", "transaction_id", *I.LEDGER_NAMES[1:]]
 
     def earlier(path: str, batch_id: int) -> DataFrame | None:
-        # Outputs of earlier micro-batches only: a re-run batch must not see its own partial writes.
+        # Outputs of earlier micro-batches only, by their folders: a re-run batch overwrites its own partial writes.
         df = storage.read_or_none(spark, path)
-        return None if df is None else df.where(F.col("batch_id") < batch_id)
+        return None if df is None else df.where(F.col("batch") < batch_id).drop("batch")
 
     def sink(df: DataFrame, batch_id: int) -> None:
         answered = earlier(f"{out}/responses", batch_id)
@@ -248,7 +249,7 @@ def stream_authorize(spark: SparkSession, submissions: DataFrame, tables, out: s
                      .where(F.col("created_at") > midnight("cutoff_date"))
                      .groupBy("account_id").agg(F.sum(signed_amount()).alias("extra")))
             balances = (seed.join(moved, "account_id", "left")
-                        .withColumn("balance", (F.col("balance") + F.coalesce("extra", F.lit(0))).cast(MONEY))
+                        .withColumn("balance", (F.col("balance") + F.coalesce("extra", F.lit(0))).cast(WIDE_MONEY))
                         .drop("extra"))
         results = earlier(f"{out}/token_results", batch_id)
         if results is not None:
