@@ -28,18 +28,6 @@ def unique_rows(ledger: DataFrame, *columns: str, ids_unique: bool = False) -> D
     return rows if ids_unique else rows.dropDuplicates(["id"])
 
 
-def posted_rows(ledger: DataFrame, *columns: str, ids_unique: bool = False) -> DataFrame:
-    """Rows that move a balance: status ACT, amount above 0, once per id.
-
-    The filter runs before de-duplication (copies are identical, so it gives
-    the same answer) and reaches the Parquet scan as pushed filters.
-    """
-    cols = list(dict.fromkeys(["id", "account_id", "transaction_type", "amount", "created_at",
-                               *columns]))
-    posted = ledger.where(is_code("status", "ACT") & (F.col("amount") > 0))
-    return unique_rows(posted, *cols, ids_unique=ids_unique)
-
-
 def daily_movement(ledger: DataFrame, upto=None, ids_unique: bool = False) -> DataFrame:
     """Signed net movement per ``(account_id, day)``.
 
@@ -49,13 +37,16 @@ def daily_movement(ledger: DataFrame, upto=None, ids_unique: bool = False) -> Da
     most one row per account and day before it meets the statements, which
     also defuses accounts that hold a large share of all rows. ``upto`` (a
     ``timestamp_ntz`` column or literal) keeps rows created at or before it.
+    Only numbers and dates are left when ids are made unique, so Spark can hash
+    them instead of sorting the ledger.
     """
     rows = ledger
     if upto is not None:
         rows = rows.where(F.col("created_at") <= upto)
-    return (posted_rows(rows, ids_unique=ids_unique)
-            .select("account_id",
-                    movement_day("created_at").alias("day"),
-                    signed_amount("transaction_type", "amount").alias("signed"))
+    # Copies of an id are identical, so filtering first gives the same rows and reaches the scan.
+    moved = (rows.where(is_code("status", "ACT") & (F.col("amount") > 0))
+             .select("id", "account_id", movement_day("created_at").alias("day"),
+                     signed_amount("transaction_type", "amount").alias("signed")))
+    return (unique_rows(moved, ids_unique=ids_unique)
             .groupBy("account_id", "day")
             .agg(F.sum("signed").alias("net")))

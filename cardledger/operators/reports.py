@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import code, describe, is_code, STATUSES, TRANSACTION_ORIGINS, TRANSACTION_TYPES
 from ..functions.money import MONEY, WIDE_MONEY, usage_percent
-from ..functions.payload import json_fields, valid_json
+from ..functions.payload import with_payload
 from ..functions.timing import FIVE_MINUTES_US, midnight
 from .ledger import unique_rows
 from .proximity import nearest_earlier_same_table
@@ -220,10 +220,8 @@ PAYLOAD_FIELDS = ["rrn", "original_rrn", "terminal_id", "device_id", "ip"]
 
 def payload_fields(ledger: DataFrame) -> DataFrame:
     """Dispute evidence fields of every ledger row's payload; the stored text is kept as is."""
-    rows = unique_rows(ledger, "raw_payload")
-    return rows.select(F.col("id").alias("transaction_id"),
-                       F.coalesce(valid_json("raw_payload"), F.lit(False)).alias("valid_json"),
-                       *json_fields("raw_payload", PAYLOAD_FIELDS), "raw_payload")
+    rows = with_payload(unique_rows(ledger, "raw_payload"), "raw_payload", PAYLOAD_FIELDS)
+    return rows.select(F.col("id").alias("transaction_id"), "valid_json", *PAYLOAD_FIELDS, "raw_payload")
 
 
 def reversal_links(ledger: DataFrame) -> DataFrame:
@@ -233,9 +231,9 @@ def reversal_links(ledger: DataFrame) -> DataFrame:
     NULL when none or several rows match. Flags compare card, amount and type.
     """
     rows = unique_rows(ledger, "card_id", "amount", "transaction_type", "raw_payload")
-    parsed = rows.select("id", "card_id", "amount", code("transaction_type").alias("t"),
-                         valid_json("raw_payload").alias("ok"), *json_fields("raw_payload", ["rrn", "original_rrn"]))
-    revs = parsed.where((F.col("t") == "REV") & F.col("ok") & F.col("original_rrn").isNotNull())
+    parsed = (with_payload(rows, "raw_payload", ["rrn", "original_rrn"])
+              .select("id", "card_id", "amount", code("transaction_type").alias("t"), "rrn", "original_rrn"))
+    revs = parsed.where((F.col("t") == "REV") & F.col("original_rrn").isNotNull())
     originals = (parsed.where((F.col("t") != "REV") & F.col("rrn").isNotNull())
                  .groupBy(F.col("rrn").alias("o_rrn"))
                  .agg(F.count("*").alias("n"),
@@ -320,13 +318,33 @@ def issuer_activity(cards: DataFrame, bins: DataFrame, ledger: DataFrame) -> Dat
 
 
 def dispute_evidence(disputes: DataFrame, ledger: DataFrame, fields: list[str]) -> DataFrame:
-    """Disputed ledger rows (``disputes.transaction_id``) with their payload and chosen payload fields.
+    """Disputed ledger rows (``disputes.transaction_id``), once per id, with the chosen payload fields.
 
-    The dispute list is semi-joined to the ledger (once per id); fields are
-    top-level payload strings, NULL when absent or when the payload is not
-    valid JSON. The stored payload text is returned unchanged.
+    The ledger is reduced to the disputed ids before copies are removed. Fields are top-level payload strings, NULL
+    when absent or when the payload is not valid JSON; the stored columns are returned unchanged.
     """
-    wanted = disputes.select(F.col("transaction_id").alias("id")).distinct()
-    rows = unique_rows(ledger, "card_id", "amount", "created_at", "raw_payload").join(wanted, "id", "left_semi")
-    return rows.select(F.col("id").alias("transaction_id"), "card_id", "amount", "created_at",
-                       *json_fields("raw_payload", fields), "raw_payload")
+    wanted = disputes.select(F.col("transaction_id").alias("_wanted")).distinct()
+    rows = ledger.join(wanted, F.col("id") == F.col("_wanted"), "left_semi").dropDuplicates(["id"])
+    return (with_payload(rows, "raw_payload", fields).withColumnRenamed("id", "transaction_id")
+            .select("transaction_id", "card_id", "account_id", "transaction_type", "amount", "status", "created_at",
+                    *fields, "raw_payload"))
+
+
+def dispute_case_pack(claims: DataFrame, ledger: DataFrame, statements: DataFrame) -> DataFrame:
+    """The evidence of every dispute: its ledger row (ORIGINAL) and each reversal paired with it (REVERSAL).
+
+    Each row carries its payload fields and the cutoff of the statement period that holds it, NULL while that period
+    is open. A claim on an unknown ledger row keeps its ORIGINAL row with NULLs. An account has one cutoff a month, so
+    its cutoffs travel as one short array.
+    """
+    original = claims.select(F.col("id").alias("claim_id"), "transaction_id", F.lit("ORIGINAL").alias("role"))
+    links = reversal_links(ledger).where(F.col("original_id").isNotNull()).select("original_id", "reversal_id")
+    reversal = (original.join(links, F.col("transaction_id") == F.col("original_id"))
+                .select("claim_id", F.col("reversal_id").alias("transaction_id"), F.lit("REVERSAL").alias("role")))
+    pack = original.unionByName(reversal)
+    cutoffs = statements.groupBy("account_id").agg(F.collect_set("cutoff_date").alias("cutoffs"))
+    evidence = dispute_evidence(pack, ledger, PAYLOAD_FIELDS).join(cutoffs, "account_id", "left")
+    holding = F.array_min(F.filter("cutoffs", lambda c: midnight(c) >= F.col("created_at")))
+    return (pack.join(evidence, "transaction_id", "left")
+            .select("claim_id", "transaction_id", "role", "transaction_type", "amount", "status", "created_at",
+                    *PAYLOAD_FIELDS, "raw_payload", holding.alias("cutoff_date")))

@@ -118,3 +118,9 @@ def issuer_activity(spark: SparkSession, base: str) -> DataFrame:
     """Card activity per issuer and card type, for issuer reporting."""
     t = Tables(spark, base)
     return R.issuer_activity(t.payment_cards, t.card_bins, t.ledger_txns)
+
+
+def dispute_case_pack(spark: SparkSession, base: str) -> DataFrame:
+    """Disputed postings and their reversals with payload fields and statement periods."""
+    t = Tables(spark, base)
+    return R.dispute_case_pack(t.dispute_claims, t.ledger_txns, t.account_statements)

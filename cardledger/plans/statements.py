@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import statements as S
 from ..session import job_dir
 from ..sources import storage
-from ..sources.tables import Tables
+from ..sources.tables import SCHEMAS, Tables
 
 CLOSE_CUTOFF = dt.date(2025, 3, 15)
 BACKFILL_CUTOFFS = S.monthly_cutoffs(dt.date(2024, 10, 15), dt.date(2025, 3, 15))
@@ -27,14 +27,19 @@ def append_closed_statements(spark: SparkSession, base: str, target: str,
     """Append the statements closed at ``cutoff`` to the statement table at ``target``.
 
     Statements whose (account, cutoff) is already stored, in the source table
-    or at ``target``, are skipped, so a rerun for the same cutoff appends nothing.
+    or at ``target``, are skipped, so a rerun for the same cutoff appends nothing. New ids lie above all stored ones,
+    by account.
     """
     t = Tables(spark, base)
     new = closed_statements(spark, base, cutoff)
     stored = t.account_statements.select("account_id", "cutoff_date")
     fresh = new.join(stored, ["account_id", "cutoff_date"], "left_anti")
-    stamped = fresh.select("*", F.lit("SYSTEM").alias("generated_by"),
-                           F.lit(generated_at or f"{cutoff} 00:00:00").cast("timestamp_ntz").alias("generated_at"))
+    written = storage.read_or_none(spark, target, SCHEMAS["account_statements"])
+    ids = t.account_statements.select("id") if written is None else t.account_statements.select("id").unionByName(written.select("id"))
+    top = ids.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    stamped = (fresh.withColumns({"id": F.lit(top) + F.col("account_id"), "generated_by": F.lit("SYSTEM"),
+                                  "generated_at": F.lit(generated_at or f"{cutoff} 00:00:00").cast("timestamp_ntz")})
+               .select(*SCHEMAS["account_statements"].names))
     return storage.append_once(spark, stamped, target, ["account_id", "cutoff_date"])
 
 

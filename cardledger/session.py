@@ -17,6 +17,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Split a busy card's join even where that costs another shuffle.
+               .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")

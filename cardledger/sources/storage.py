@@ -75,10 +75,28 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str, version: str,
     written = spark.read.parquet(path)
     if not written.groupBy(*unique_keys).count().where("count > 1").isEmpty():
         raise ValueError(f"{root}: key {unique_keys} repeats in version {version}; not published")
-    rows = written.count()
+    _mark(spark, root, version, path, written.count())
+    return path
+
+
+def _mark(spark: SparkSession, root: str, version: str, path: str, rows: int) -> None:
     (spark.createDataFrame([(version, path, rows, time.time_ns())], MARKER_SCHEMA)
      .coalesce(1).write.mode("append").parquet(f"{root}/{MARKERS}"))
-    return path
+
+
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> None:
+    """Write several tables as one new version under ``root``; a single marker makes them visible together."""
+    version = uuid.uuid4().hex
+    path = f"{root}/version={version}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    _mark(spark, root, version, path, len(tables))
+
+
+def published_paths(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all versions published under ``root``, oldest first."""
+    markers = read_or_none(spark, f"{root}/{MARKERS}", MARKER_SCHEMA)
+    return [] if markers is None else [r["path"] for r in markers.orderBy("published_at").collect()]
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:

@@ -89,6 +89,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("amount", T.DecimalType(15, 3)), ("transaction_type", _S), ("origin", _S),
         ("merchant_name", _S), ("authorization_code", _S), ("raw_payload", _S), ("token", _S),
     ),
+    "dispute_claims": _struct(
+        ("id", _L), ("transaction_id", _L), ("reason", _S), ("opened_by", _S), ("opened_at", _TS),
+        ("resolution", _S), ("resolved_by", _S), ("resolved_at", _TS),
+    ),
     "entity_changes": _struct(
         ("seq", _L), ("entity", _S), ("entity_id", _L), ("op", _S), ("changed_at", _TS),
         ("changed_by", _S),

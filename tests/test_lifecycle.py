@@ -7,6 +7,8 @@ from cardledger.operators import integrity as I
 from cardledger.operators import reports as R
 from cardledger.sources.tables import SCHEMAS
 
+from .conftest import rows_of
+
 T0 = dt.datetime(2025, 1, 1, 9, 0)
 
 
@@ -37,7 +39,10 @@ def test_apply_blocks_opens_and_closes(spark):
          ("UNBLOCK", 1, 100, T0 + dt.timedelta(hours=2), "desk2", "found again"),
          ("UNBLOCK", 9, 100, T0, "desk", "unknown block")],
         "event string, block_id long, card_id long, at timestamp_ntz, by string, reason string")
-    out = {r.id: r for r in C.apply_blocks(blocks, events).collect()}
+    after, refused = C.apply_blocks(blocks, events)
+    out = {r.id: r for r in after.collect()}
+    assert [r.block_id for r in refused.collect()] == [9]
+    assert rows_of(C.apply_blocks(after, events)[0]) == rows_of(after)
     assert set(out) == {1, 2}
     assert out[1].active is False and out[1].unblocked_by == "desk2" and out[1].unblock_reason == "found again"
     assert out[2].active is True and out[2].unblocked_at is None and out[2].block_reason == "fraud"
