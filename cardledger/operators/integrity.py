@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codes import STATUSES, TRANSACTION_ORIGINS, TRANSACTION_TYPES, code
+from ..functions.codes import ACCOUNT_TYPES, CARD_TYPES, STATUSES, TRANSACTION_ORIGINS, TRANSACTION_TYPES, code
 from ..functions.payload import valid_json
 from ..sources.tables import LEDGER_COLUMNS, SCHEMAS
 
@@ -78,6 +78,15 @@ FOREIGN_KEYS = [
 
 LEDGER_CODE_COLUMNS = ["transaction_type", "origin", "currency", "status", "merchant_country"]
 LEDGER_ALLOWED = {"transaction_type": TRANSACTION_TYPES, "origin": TRANSACTION_ORIGINS, "status": STATUSES}
+# Columns whose values must stand in a code catalog.
+CATALOG_CODES = {
+    "persons": {"status": STATUSES}, "card_accounts": {"account_type": ACCOUNT_TYPES, "status": STATUSES},
+    "card_requests": {"card_type": CARD_TYPES, "status": STATUSES}, "payment_cards": {"status": STATUSES},
+    "travel_reports": {"status": STATUSES}, "ledger_txns": LEDGER_ALLOWED,
+}
+# Declared widths that only the full check and the load apply; names of users are never longer than USER_WIDTH.
+FURTHER_WIDTHS = {"card_accounts": {"account_number": 20}, "payment_cards": {"card_number": 19, "cardholder_name": 100}}
+USER_WIDTH = 50
 LEDGER_NAMES = ["id", *[c for c, _ in LEDGER_COLUMNS]]
 
 VIOLATION_COLUMNS = ["table_name", "row_key", "rule", "column_name"]
@@ -123,6 +132,13 @@ def rule_checks(table: str) -> list[tuple[str, str, Column]]:
     }.get(table, [])
 
 
+def catalog_and_width_checks(table: str) -> list[tuple[str, str, Column]]:
+    """Codes that no catalog holds (trailing blanks aside) and text beyond its further declared widths."""
+    users = {c: USER_WIDTH for c in SCHEMAS[table].names if c.endswith("_by")}
+    return ([("unknown_code", c, ~code(c).isin(*catalog)) for c, catalog in CATALOG_CODES.get(table, {}).items()]
+            + [("too_long", c, F.char_length(c) > n) for c, n in {**FURTHER_WIDTHS.get(table, {}), **users}.items()])
+
+
 def not_null_violations(tables, names=("ledger_txns", "payment_cards", "card_accounts", "persons")) -> DataFrame:
     return _union([_violations(getattr(tables, t), t, not_null_checks(t)) for t in names])
 
@@ -179,7 +195,7 @@ def integrity_check_all(tables) -> DataFrame:
     ``unique`` and the key columns as ``column_name``.
     """
     parts = [
-        _union([_violations(getattr(tables, t), t, not_null_checks(t)) for t in NOT_NULL]),
+        _union([_violations(getattr(tables, t), t, not_null_checks(t) + catalog_and_width_checks(t)) for t in NOT_NULL]),
         type_violations(tables),
         check_rule_violations(tables),
         orphan_references(tables),
@@ -290,7 +306,7 @@ def row_failures(tables, table: str, df: DataFrame, stored: DataFrame | None = N
     References are checked against the stored tables; unique keys count the
     rows of ``df`` together with ``stored`` (rows already in the table).
     """
-    checks = not_null_checks(table) + type_checks(table) + rule_checks(table)
+    checks = not_null_checks(table) + type_checks(table) + rule_checks(table) + catalog_and_width_checks(table)
     conds = [(f"{r}:{c}", cond) for r, c, cond in checks]
     for src, col, target, target_col in FOREIGN_KEYS:
         if src != table:
@@ -310,9 +326,9 @@ def row_failures(tables, table: str, df: DataFrame, stored: DataFrame | None = N
     return df.select(*[f.name for f in SCHEMAS[table].fields], failed.alias("failed"))
 
 
-def master_failures(tables, table: str) -> DataFrame:
-    """Conformed rows of a stored master table with the array of rules each breaks."""
-    return row_failures(tables, table, conform(getattr(tables, table), table))
+def master_failures(tables, table: str, parents=None) -> DataFrame:
+    """Conformed rows of a stored master table with the array of rules each breaks; references must stand in ``parents``."""
+    return row_failures(parents or tables, table, conform(getattr(tables, table), table))
 
 
 def append_rows(tables, table: str, new: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
@@ -337,18 +353,6 @@ def append_rows(tables, table: str, new: DataFrame, now: Column) -> tuple[DataFr
     return (checked.where(F.size("failed") == 0).drop("failed"), checked.where(F.size("failed") > 0))
 
 
-def master_data_counts(tables) -> DataFrame:
-    """Per master table: rows read, rows accepted and rows rejected."""
-    parts = []
-    for table in MASTER_TABLES:
-        checked = master_failures(tables, table)
-        parts.append(checked.agg(F.count("*").alias("rows"),
-                                 F.count(F.when(F.size("failed") == 0, 1)).alias("accepted"),
-                                 F.count(F.when(F.size("failed") > 0, 1)).alias("rejected"))
-                     .select(F.lit(table).alias("table_name"), "rows", "accepted", "rejected"))
-    return _union(parts)
-
-
 # Declared defaults, used only for columns missing from the input; "now" stands for the load time.
 DEFAULTS = {
     "persons": {"status": "ACT", "created_at": "now"},

@@ -14,6 +14,7 @@ from ..operators import balances as B
 from ..session import run_dir
 from ..sources import storage
 from ..sources.tables import SCHEMAS, Tables
+from .integrity import ledger_ingest
 
 # Default "now" for the snapshot jobs: the end of the stored period.
 SNAPSHOT_NOW = "2025-04-01 00:00:00"
@@ -39,15 +40,18 @@ def account_balances(spark: SparkSession, base: str) -> DataFrame:
     return in_report_types(B.realtime_balance(t.card_accounts, t.account_statements, t.ledger_txns))
 
 
-def balances_from_ingested(spark: SparkSession, base: str, ledger_path: str) -> DataFrame:
+def balances_from_ingested(spark: SparkSession, base: str, ledger_path: str | None = None) -> DataFrame:
     """Current balances over a ledger written by the checked ingest (one row per id).
 
+    Without ``ledger_path``, the stored ledger is ingested first; what was ingested before is not appended again.
+
     The ingest guarantees unique ids, so the id de-duplication shuffle, the
     largest shuffle of the balance jobs, is skipped.
     """
     t = Tables(spark, base)
-    ledger = spark.read.schema(SCHEMAS["ledger_txns"]).parquet(ledger_path)
-    return in_report_types(B.realtime_balance(t.card_accounts, t.account_statements, ledger, ids_unique=True))
+    ledger = spark.read.schema(SCHEMAS["ledger_txns"]).parquet(ledger_path) if ledger_path else ledger_ingest(spark, base)
+    balances = B.realtime_balance(t.card_accounts, t.account_statements, ledger, ids_unique=True)
+    return balances.withColumn("current_balance", F.col("current_balance").try_cast("decimal(18,2)"))
 
 
 def balance_as_of(spark: SparkSession, base: str, at: str = BALANCE_AS_OF) -> DataFrame:

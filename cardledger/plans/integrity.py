@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import integrity as I
 from ..session import job_dir, run_dir
 from ..sources import storage
-from ..sources.tables import Tables
+from ..sources.tables import ReplacedTables, Tables
 
 
 def not_null_violations(spark: SparkSession, base: str) -> DataFrame:
@@ -48,19 +48,6 @@ def ledger_conform(spark: SparkSession, base: str) -> DataFrame:
     return I.conform_ledger(Tables(spark, base).ledger_txns)
 
 
-def checked_ledger_batch(tables: Tables, batch: DataFrame, stored: DataFrame | None = None):
-    """Validate a raw ledger batch: (accepted rows once per id, quarantined rows with their rules).
-
-    Copies of an id are identical deliveries, so the batch is de-duplicated on
-    ``id`` first; the checks then run once per id, spread over the shuffle's
-    partitions.
-    """
-    checked = I.ledger_failures(I.conform_ledger(batch.dropDuplicates(["id"])), tables.payment_cards,
-                                tables.card_accounts)
-    stored_ids = None if stored is None else stored.select("id")
-    return I.accepted_ledger(checked, stored_ids), I.quarantined_ledger(checked, stored_ids)
-
-
 def ingest_ledger_batch(spark: SparkSession, tables: Tables, batch: DataFrame, ledger_path: str,
                         quarantine_path: str, stored: DataFrame | None = None) -> DataFrame:
     """Append a batch's accepted rows to the ledger at ``ledger_path`` once per id and
@@ -94,13 +81,15 @@ def master_data_load(spark: SparkSession, base: str) -> DataFrame:
     """Conform and validate the master tables, write accepted and rejected rows, count outcomes per table.
 
     Each table is checked once; the written outputs and the counts are read
-    from what was written.
+    from what was written. Parents come before their children, whose references
+    must name an accepted row.
     """
     t = Tables(spark, base)
     out = run_dir(spark, "master-data")
     counts = []
-    for table in I.MASTER_TABLES:
-        I.master_failures(t, table).write.mode("errorifexists").parquet(f"{out}/_checked/{table}")
+    for i, table in enumerate(I.MASTER_TABLES):
+        parents = ReplacedTables(spark, base, out, set(I.MASTER_TABLES[:i]))
+        I.master_failures(t, table, parents).write.mode("errorifexists").parquet(f"{out}/_checked/{table}")
         checked = spark.read.parquet(f"{out}/_checked/{table}")
         (checked.where(F.size("failed") == 0).drop("failed")
          .write.mode("errorifexists").parquet(f"{out}/{table}"))

@@ -125,3 +125,16 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+class ReplacedTables(Tables):
+    """The tables of a data folder, but those in ``names`` as they were written below ``folder``."""
+
+    def __init__(self, spark: SparkSession, base: str, folder: str, names: set[str]):
+        super().__init__(spark, base)
+        self.folder, self.names = folder, names
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in self.names:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}")
+        return super().__getattr__(name)

@@ -6,11 +6,12 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from cardledger.plans import history as PH
+from cardledger.plans import integrity as PI
 from cardledger.plans import reports as PR
 from cardledger.plans import workflows as W
 from cardledger.session import job_dir
 from cardledger.sources import storage
-from cardledger.sources.tables import SCHEMAS, Tables
+from cardledger.sources.tables import SCHEMAS, ReplacedTables, Tables
 
 from .conftest import rows_of
 
@@ -99,3 +100,59 @@ def test_payload_fields_are_strings_only(spark):
     texts = ['{"a":123}', '{"a":"123"}', '{"a":{"b":1,"b":2}}', '{"a":null}', '{"b":1,"b":2,"a":"x"}', '{"a":true}', '{"a":1,"a":"y"}', '{"a":""}']
     df = with_payload(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string"), "t", ["a"])
     assert [r.a for r in df.orderBy("i").collect()] == [None, "123", None, None, "x", None, "y", ""]
+
+
+def test_audit_rows_lead_from_before_images_to_current_rows(spark, data_root):
+    base = f"{data_root}/odd"
+    t = Tables(spark, base)
+    found = {(r.seq, r.column_name): r for r in PH.audit_field_changes(spark, base).collect()}
+    wanted = {}
+    for name, entity in PH.H.ENTITIES.items():
+        classified = PH.classified_changes(t, entity)[0].where("applied").orderBy("seq").collect()
+        state = {r.id: r.asDict() for r in PH.H.current_rows(t, entity).collect()}
+        for c in classified:
+            if c.op == "D":
+                wanted[c.seq, "*"] = (name, None, None)
+                continue
+            old, new = state[c.entity_id], c.new.asDict() if c.new else dict.fromkeys(entity.names)
+            for column in entity.names:
+                if old[column] != new[column]:
+                    wanted[c.seq, column] = (name, old[column], new[column])
+            state[c.entity_id] = new
+    assert found.keys() == wanted.keys() and wanted
+
+    def text(v):
+        if isinstance(v, dt.datetime):
+            return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+        return str(v).lower() if isinstance(v, bool) else None if v is None else str(v)
+
+    for key, (name, old, new) in wanted.items():
+        r = found[key]
+        assert (r.entity, r.old_value, r.new_value) == (name, text(old), text(new)), key
+
+
+def test_unknown_codes_and_wide_text_are_reported(spark, data_root, tmp_path):
+    base = f"{data_root}/odd"
+    accounts = Tables(spark, base).card_accounts.where("id is not null").dropDuplicates(["id"])
+    first, second, third = (r.id for r in accounts.orderBy("id").limit(3).collect())
+    # Made-up faults for the test; trailing blanks are none.
+    (accounts.withColumn("status", F.when(F.col("id") == first, "act").when(F.col("id") == second, "BLO  ").otherwise("ACT"))
+     .withColumn("account_type", F.when(F.col("id") == second, "XXX").otherwise("SAV"))
+     .withColumn("account_number", F.when(F.col("id") == third, "9" * 21).otherwise(F.col("id").cast("string")))
+     .withColumns({c: F.lit("ana") for c in ("created_by", "updated_by", "deactivated_by")})
+     .write.parquet(f"{tmp_path}/card_accounts"))
+    found = PI.I.integrity_check_all(ReplacedTables(spark, base, str(tmp_path), {"card_accounts"}))
+    got = found.where("table_name = 'card_accounts' and rule in ('unknown_code', 'too_long')").collect()
+    assert sorted((int(r.row_key), r.rule, r.column_name) for r in got) == sorted(
+        [(first, "unknown_code", "status"), (second, "unknown_code", "account_type"), (third, "too_long", "account_number")])
+
+
+def test_load_accepts_only_children_of_accepted_parents(spark, data_root, monkeypatch, tmp_path):
+    monkeypatch.setattr(PI, "run_dir", lambda spark, name: str(tmp_path / name))
+    counts = {r.table_name: r for r in PI.master_data_load(spark, f"{data_root}/sf0.01").collect()}
+    read = lambda table: spark.read.parquet(str(tmp_path / "master-data" / table))
+    for child, column, parent in (("card_accounts", "person_id", "persons"), ("payment_cards", "account_id", "card_accounts"),
+                                  ("card_blocks", "card_id", "payment_cards")):
+        assert {r[0] for r in read(child).select(column).collect()} <= {r[0] for r in read(parent).select("id").collect()}
+        assert read(child).count() == counts[child].accepted > 0
+        assert counts[child].accepted + counts[child].rejected == counts[child].rows
