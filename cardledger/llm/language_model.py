@@ -3,7 +3,9 @@
 A text is its words in lower case, joined by single blanks and closed by an end byte. Each byte is eight binary
 decisions. For every decision, each context of 0 to DEPTH bytes has a Krichevsky-Trofimov estimate from its
 counts; the weight between stopping at a context and going on to a longer one follows from how well either
-codes the training texts. Where a longer context was never seen, the estimate of the last one seen counts.
+codes the training texts. Those codes include what learning the longer contexts cost, which a scored text no
+longer pays, so the odds are softened in favour of going on. Where a longer context was never seen, the estimate
+of the last one seen counts.
 
 Contexts are kept with their latest byte first and dealt by their latest two bytes, so a bucket holds whole
 branches of the tree; only sums for the at most 65,280 decisions after one byte pass through the driver. Each
@@ -35,6 +37,8 @@ END_WORD = T.mix(np.array([END], np.uint64))
 SPREAD = np.argsort(T.mix(np.arange(1 << 16, dtype=np.uint64))).astype(np.uint64)
 GATHER = np.argsort(SPREAD)
 LOG_HALF = np.log(0.5)
+#: Log odds of stopping at a context are multiplied by the first and moved by the second when a text is scored.
+SOFTEN, LEAN = 0.25, -1.0
 #: Log probabilities travel as whole numbers of this fraction.
 FRACTION = 1 << 13
 U = np.uint64
@@ -82,8 +86,8 @@ def weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> tupl
     stop = log_gamma_half(zeros) + log_gamma_half(ones) - log_gamma_whole(zeros + ones)
     if below is None:
         return stop, np.ones(len(stop))
-    both = LOG_HALF + np.logaddexp(stop, below)
-    return both, np.exp(LOG_HALF + stop - both)
+    odds = SOFTEN * (stop - below) + LEAN
+    return LOG_HALF + np.logaddexp(stop, below), np.exp(-np.logaddexp(0, -odds))
 
 
 def decisions(keys: np.ndarray, level: int) -> np.ndarray:
