@@ -22,22 +22,22 @@ from .ledger import daily_movement, unique_rows
 
 
 def close_statements(accounts: DataFrame, statements: DataFrame, ledger: DataFrame, cutoff: dt.date,
-                     minimum_share: float = 0.10, due_days: int = 15) -> DataFrame:
+                     minimum_share: float = 0.10, due_days: int = 15, money: str = MONEY) -> DataFrame:
     """A new statement per account at ``cutoff``.
 
     Opening is the prior statement's closing (the latest with an earlier
     cutoff, ties to the highest id; 0.00 without one); closing adds the
     movement of ``(prior cutoff, cutoff]``. The minimum payment is
-    ``minimum_share`` of a positive closing, due ``due_days`` after the cutoff.
+    ``minimum_share`` of a positive closing, due ``due_days`` after the cutoff. Amounts are of the type ``money``.
     """
     cut = date_literal(cutoff)
     prior = latest_statement(accounts, statements, before=F.col("cutoff_date") < cut)
     moved = movement_since(prior, daily_movement(ledger), until_day=cut)
-    closing = (F.col("closing_balance") + F.col("delta")).cast(MONEY)
+    closing = (F.col("closing_balance") + F.col("delta")).cast(money)
     return moved.select(
-        "account_id", cut.alias("cutoff_date"), F.col("closing_balance").cast(MONEY).alias("opening_balance"),
+        "account_id", cut.alias("cutoff_date"), F.col("closing_balance").cast(money).alias("opening_balance"),
         closing.alias("closing_balance"),
-        F.when(closing > 0, F.round(closing * F.lit(Decimal(str(minimum_share))), 2)).otherwise(F.lit(0)).cast(MONEY)
+        F.when(closing > 0, F.round(closing * F.lit(Decimal(str(minimum_share))), 2)).otherwise(F.lit(0)).cast(money)
         .alias("minimum_payment"),
         F.date_add(cut, due_days).alias("payment_due_date"))
 

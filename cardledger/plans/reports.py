@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.money import in_report_types
 from ..functions.timing import ts_literal
 from ..operators import balances as B
+from ..operators import fraud
 from ..operators import reports as R
 from ..sources.tables import Tables
 from .balances import SNAPSHOT_NOW
@@ -124,3 +125,8 @@ def dispute_case_pack(spark: SparkSession, base: str) -> DataFrame:
     """Disputed postings and their reversals with payload fields and statement periods."""
     t = Tables(spark, base)
     return R.dispute_case_pack(t.dispute_claims, t.ledger_txns, t.account_statements)
+
+
+def impossible_travel(spark: SparkSession, base: str) -> DataFrame:
+    """Cards used in person at two places too far apart for the time between."""
+    return fraud.impossible_travel(Tables(spark, base).ledger_txns)

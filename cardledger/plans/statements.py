@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import itemizing
 from ..operators import statements as S
 from ..session import job_dir
 from ..sources import storage
@@ -66,3 +67,15 @@ def minimum_payment_status(spark: SparkSession, base: str) -> DataFrame:
     """Whether each due statement's minimum payment was met by its due date."""
     t = Tables(spark, base)
     return S.minimum_payment_status(t.account_statements, t.ledger_txns, PAYMENTS_DUE_BY)
+
+
+def itemized_statements(spark: SparkSession, base: str) -> DataFrame:
+    """The lines of every stored statement: opening balance, then each posting with the running balance."""
+    t = Tables(spark, base)
+    return itemizing.itemized_statements(t.account_statements, t.ledger_txns, t.payment_cards)
+
+
+def payment_allocation(spark: SparkSession, base: str) -> DataFrame:
+    """How each payment is allocated across the statement periods whose charges it settles, oldest first."""
+    t = Tables(spark, base)
+    return itemizing.payment_allocation(t.ledger_txns, t.account_statements)
