@@ -8,7 +8,6 @@ session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import history as H
 from ..functions.money import in_report_types
@@ -82,12 +81,8 @@ def streaming_authorization(spark: SparkSession, base: str, source: str | None =
 
 def streaming_change_history(spark: SparkSession, base: str, source: str | None = None,
                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Account before-images produced as the change feed streams in."""
-    t = Tables(spark, base)
+    """The change feed applied to all entities as it streams in; returns the before-images of accounts."""
     out = run_dir(spark, "stream-history")
-    S.stream_change_history(spark, S.read_stream(spark, source or base, "entity_changes", files_per_batch), t, H.ACCOUNT,
+    S.stream_change_history(spark, S.read_stream(spark, source or base, "entity_changes", files_per_batch), Tables(spark, base),
                             out, f"{out}/_checkpoint")
-    history = S.final_history(spark, H.ACCOUNT, out)
-    if history is None:
-        return spark.createDataFrame([], "account_id bigint")
-    return history.drop("seq").withColumn("operation", F.col("operation"))
+    return S.final_history(spark, H.ACCOUNT, out).drop("seq")

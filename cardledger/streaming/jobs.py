@@ -285,9 +285,8 @@ def final_responses(spark: SparkSession, out: str) -> DataFrame:
 # Change history
 
 
-def stream_change_history(spark: SparkSession, changes: DataFrame, tables, entity: H.Entity, out: str,
-                          checkpoint: str) -> None:
-    """Apply a streamed change feed for one entity, writing before-images and refusals.
+def stream_change_history(spark: SparkSession, changes: DataFrame, tables, out: str, checkpoint: str) -> None:
+    """Apply a streamed change feed to all entities, writing before-images, new rows and refusals.
 
     Changes are stored once per ``seq``. Each micro-batch recomputes the keys
     it touched from all their stored changes, in ``seq`` order, against the
@@ -295,27 +294,44 @@ def stream_change_history(spark: SparkSession, changes: DataFrame, tables, entit
     """
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        mine = df.where(F.col("entity") == entity.name).dropDuplicates(["seq"])
-        storage.append_once(spark, mine, f"{out}/changes", ["seq"])
+        arrived = df.dropDuplicates(["seq"])
+        storage.append_once(spark, arrived, f"{out}/changes", ["seq"])
         stored = spark.read.schema(SCHEMAS["entity_changes"]).parquet(f"{out}/changes")
-        touched = stored.join(mine.select("entity_id").distinct(), "entity_id", "left_semi")
-        referenced = H.referenced_ids(tables, entity, H.delete_keys(touched, entity))
-        current = H.current_rows(tables, entity, H.changed_keys(touched, entity))
-        classified = H.classify(touched, current, referenced, entity)
-        history = H.before_images(classified, current, entity)
-        (history.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out}/history/batch={batch_id}"))
-        (touched.select("entity_id").distinct().withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out}/touched/batch={batch_id}"))
+        for name, entity in H.ENTITIES.items():
+            keys = arrived.where(F.col("entity") == name).select("entity_id").distinct()
+            touched = stored.where(F.col("entity") == name).join(keys, "entity_id", "left_semi")
+            current = H.current_rows(tables, entity, H.changed_keys(touched, entity))
+            referenced = H.referenced_ids(tables, entity, H.delete_keys(touched, entity))
+            _batch_writer(f"{out}/{name}/outcomes")(H.classify(touched, current, referenced, entity), batch_id)
+            outcomes = spark.read.parquet(f"{out}/{name}/outcomes/batch={batch_id}")
+            _batch_writer(f"{out}/{name}/history")(H.before_images(outcomes, current, entity), batch_id)
+            _batch_writer(f"{out}/{name}/current")(H.apply_changes(outcomes, current, entity), batch_id)
 
     run_until_caught_up(changes, sink, checkpoint)
 
 
+def _newest(spark: SparkSession, out: str, entity: H.Entity, part: str, key: str) -> DataFrame:
+    """Rows of one output from the newest micro-batch that touched their key."""
+    last = (spark.read.parquet(f"{out}/{entity.name}/outcomes")
+            .groupBy(F.col("entity_id").alias(key)).agg(F.max("batch_id").alias("batch_id")))
+    return spark.read.parquet(f"{out}/{entity.name}/{part}").join(last, [key, "batch_id"]).drop("batch_id", "batch")
+
+
 def final_history(spark: SparkSession, entity: H.Entity, out: str) -> DataFrame:
-    """Before-images from the newest micro-batch that touched each key."""
-    history = storage.read_or_none(spark, f"{out}/history")
-    touched = storage.read_or_none(spark, f"{out}/touched")
-    if history is None or touched is None:
-        return None
-    last = touched.groupBy(F.col("entity_id").alias(entity.key)).agg(F.max("batch_id").alias("batch_id"))
-    return history.join(last, [entity.key, "batch_id"]).drop("batch_id", "batch")
+    """Before-images of one entity's applied changes."""
+    return _newest(spark, out, entity, "history", entity.key)
+
+
+def final_state(spark: SparkSession, tables, entity: H.Entity, out: str) -> DataFrame:
+    """The entity's current rows: changed ones as the stream left them, all others as stored."""
+    touched = spark.read.parquet(f"{out}/{entity.name}/outcomes").select(F.col("entity_id").alias("id")).distinct()
+    return (H.current_rows(tables, entity).join(touched, "id", "left_anti")
+            .unionByName(_newest(spark, out, entity, "current", "id")))
+
+
+def final_refusals(spark: SparkSession, out: str) -> DataFrame:
+    """Refused changes of all entities, with the reason."""
+    refused = H.nameless(spark.read.schema(SCHEMAS["entity_changes"]).parquet(f"{out}/changes"))
+    for entity in H.ENTITIES.values():
+        refused = refused.unionByName(H.rejected(_newest(spark, out, entity, "outcomes", "entity_id")))
+    return refused

@@ -81,6 +81,19 @@ def test_streaming_history_equals_batch(spark, odd_parts):
     assert rows_of(P.streaming_change_history(spark, base, src, 1)) == rows_of(PH.account_history(spark, base))
 
 
+def test_streamed_changes_equal_merge(spark, odd_parts, tmp_path):
+    from cardledger.operators import history as H
+    from cardledger.plans import history as PH
+    base, src = odd_parts
+    t, out = Tables(spark, base), str(tmp_path)
+    S.stream_change_history(spark, S.read_stream(spark, src, "entity_changes", 1), t, out, f"{out}/_checkpoint")
+    assert rows_of(S.final_refusals(spark, out)) == rows_of(PH.rejected_changes(spark, base))
+    for entity in H.ENTITIES.values():
+        _, history, after = PH.entity_run(t, entity)
+        assert rows_of(S.final_history(spark, entity, out).select(history.columns)) == rows_of(history)
+        assert rows_of(S.final_state(spark, t, entity, out).select(after.columns)) == rows_of(after)
+
+
 def test_balance_restart_from_checkpoint(spark, data_root, tmp_path):
     base = f"{data_root}/odd"
     src = str(tmp_path / "src")
