@@ -5,8 +5,8 @@ The files are Parquet tables, so they live wherever Spark writes. ``blocks`` hol
 the hash of the dictionary that the frames need. ``dictionary`` holds that dictionary. A single document is
 read by finding its block through the doc_id bounds and unpacking only its own frame.
 
-A frame holds little-endian unsigned ids of ``width`` bytes, the end id last. Marks of special tokens inside a
-text are encoded as ordinary text. Null and empty texts hold the end id alone. Rows with a null doc_id come first;
+A frame holds little-endian unsigned ids of ``width`` bytes, the end id last. The mark of an added token
+inside a text gets that token's id, as in the tokenizer's own encoding. Null and empty texts hold the end id alone. Rows with a null doc_id come first;
 rows with equal doc_id each keep their frame, in any order. An empty table gives no blocks; other columns play no part.
 """
 
@@ -64,10 +64,12 @@ class Encoder:
 
     A byte-level vocabulary cuts texts before a blank that stands between words, so the words encode
     alone as they do inside the text. A text where blanks meet other white space is cut at its seams only.
+    A text that holds an added token is left to the tokenizer, which looks for such tokens before it cuts words.
     """
 
     def __init__(self, tokenizer: str):
-        tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer = tokenizer = Tokenizer.from_str(tokenizer)
+        self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.split, self.merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
         self.numbers, self.ids, self.starts = Numbers(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
         self.unsafe, self.uses, self.signs = np.zeros(0, bool), np.zeros(0, np.int64), {}
@@ -114,6 +116,20 @@ class Encoder:
 
     def encode(self, texts: list[str | None], end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the offset of each text."""
+        marked = [i for i, text in enumerate(texts) if text and any(a in text for a in self.added)]
+        if not marked:
+            return self.encode_words(texts, end_id)
+        found = [np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32) for i in marked]
+        rest = list(texts)
+        for i in marked:
+            rest[i] = None
+        ids, offsets = self.encode_words(rest, end_id)
+        sizes = np.zeros(len(texts), np.int64)
+        sizes[marked] = [len(x) for x in found]
+        return np.insert(ids, np.repeat(offsets[:-1], sizes), np.concatenate(found)), offsets + np.concatenate([[0], np.cumsum(sizes)])
+
+    def encode_words(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts without added tokens."""
         if len(self.numbers) > MOST_PIECES:
             self.forget()
         number = self.numbers.__getitem__

@@ -155,6 +155,10 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(file), 0
+    # Made up for the test: texts that hold the mark of an added token.
+    marked = {-2: "a <|endoftext|> b", -1: "<|endoftext|><|endoftext|>\n  end", 1000: f"{rows[0]}<|endoftext|>"}
+    rows = rows | marked
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(marked.items()), "doc_id long, text string"))
     tokens.write_tokens(docs, f"{tmp_path}/tokens", file)
     found = by_id(tokens.read_tokens(spark, f"{tmp_path}/tokens"))
     for k in sorted(rows):
