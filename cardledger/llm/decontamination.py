@@ -145,6 +145,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = SIZE, n
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, size: int = SIZE) -> DataFrame:
-    """``docs`` without the rows that quote a passage of the benchmark; all columns, and rows without doc_id, stay."""
-    leaked = benchmark_matches(docs, benchmark, size).where("n_hit > 0").select(F.col("doc_id").alias("_leaked"))
-    return docs.join(leaked, docs["doc_id"] == F.col("_leaked"), "left_anti")
+    """The rows of ``docs``, with all their columns, that quote no passage of the benchmark; each is judged by its own text."""
+    context = docs.sparkSession.sparkContext
+    blocks = [context.broadcast(b) for b in blocks_of(benchmark, size)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in T.slices(batches):
+            words, bounds = terms_of(part.column("text"))
+            owner, clean = T.owners(bounds), np.ones(len(part), bool)
+            for block in blocks:
+                clean[owner[search(words, bounds, block.value, NEAR)[1]]] = False
+            yield part.filter(pa.array(clean))
+
+    return docs.mapInArrow(run, docs.schema)

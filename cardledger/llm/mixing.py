@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.ordering import numbered
+from cardledger.llm.ordering import ROW, keyed, numbered
 from cardledger.session import shared_dir
 
 WEIGHTS = (3, 1, 2)
@@ -97,23 +97,23 @@ def round_copies(classes: DataFrame) -> DataFrame:
     return rows
 
 
-def copies_taken(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """doc_id, source, size, source_size, target and the whole number of copies that the mix takes of each row."""
+def copies_taken(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The keys, source, size, source_size, target and the whole number of copies that the mix takes of each row."""
     shared_dir(docs.sparkSession)
-    rows = docs.select("doc_id", "source", word_count().alias("size"))
+    rows = docs.select(*keys, "source", word_count().alias("size"))
     classes = rows.groupBy("source", "size").agg(F.count("*").alias("n")).checkpoint()
     targets = source_targets(classes, weights, share)
     classes = classes.join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s").checkpoint()
     counts = round_copies(solve(classes)).select(F.col("source").alias("_s"), F.col("size").alias("_n"), "n", "copies", "source_size", "target").checkpoint()
     # Within a class each row gets the whole share; what is left over goes to the first in a fixed random order.
-    order = numbered(rows.withColumn("draw", F.xxhash64("doc_id")), ["source", "size"], ["draw", "doc_id"], "place")
+    order = numbered(rows.withColumn("draw", F.xxhash64("doc_id")), ["source", "size"], ["draw", *keys], "place")
     return (order.join(counts, F.col("source").eqNullSafe(F.col("_s")) & (F.col("size") == F.col("_n")))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select(*keys, "source", "size", "source_size", "target",
                     (F.floor(F.col("copies") / F.col("n")) + (F.col("place") < F.col("copies") % F.col("n")).cast("long")).cast("long").alias("copies")))
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """The mix itself: each row of ``docs`` with all its columns, as often as it is taken."""
-    taken = copies_taken(docs, weights, share).where("copies > 0").groupBy(F.col("doc_id").alias("_d")).agg(F.max("copies").cast("int").alias("_copies"))
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_d")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[c] for c in docs.columns)))
+    rows = keyed(docs)
+    taken = copies_taken(rows, weights, share, ("doc_id", ROW)).where("copies > 0").select(ROW, F.col("copies").cast("int").alias("_copies"))
+    return rows.join(taken, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

@@ -1,13 +1,14 @@
-"""Running totals and row numbers over a sorted table of any size, without bringing a group into one task."""
+"""Running totals, row numbers and row keys for a table of any size, without bringing a group into one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.session import shared_dir
+from cardledger.session import run_dir, shared_dir
 
 PART = "_part"
+ROW = "_row"
 
 
 def running_totals(df: DataFrame, groups: list[str], order: list[str], weights: dict[str, Column]) -> DataFrame:
@@ -36,3 +37,14 @@ def running_totals(df: DataFrame, groups: list[str], order: list[str], weights:
 def numbered(df: DataFrame, groups: list[str], order: list[str], name: str) -> DataFrame:
     """``df`` with each row's number in its group, from 0 and without gaps, in the given order."""
     return running_totals(df, groups, order, {name: F.lit(1).cast("long")})
+
+
+def keyed(df: DataFrame) -> DataFrame:
+    """``df`` with a different number for each row in the column ROW, written once and read back.
+
+    Rows need not differ in anything else. The numbers are stored, since another run could give them to other rows.
+    """
+    rows = df.withColumn(ROW, F.monotonically_increasing_id())
+    path = run_dir(df.sparkSession, "rows")
+    rows.write.parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path)

@@ -138,6 +138,14 @@ def test_benchmark_matches(spark, docs, rows):
     assert sum(r.n_hit > 0 for r in found.values()) >= 3
 
 
+def test_leaks_are_dropped_by_row(spark):
+    rows = [(None, "one two three"), (None, "four"), (7, "x one two three"), (7, "five six"), (7, "five six")]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, "One, two three")], "item_id long, text string")
+    kept = decontamination.without_leaks(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == ["five six", "five six", "four"]
+
+
 def test_text_scores(docs, rows):
     found = by_id(language_model.score_texts(docs, F.col("doc_id") % 5 == 2))
     words = {k: [*WORD.findall(lower(t)), "\n"] for k, t in rows.items()}
@@ -184,6 +192,16 @@ def test_source_mix(docs, rows):
     assert mixing.mixed(docs).count() == sum(r.copies for r in taken)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_mix_takes_rows_that_share_a_doc_id(spark, doc_id):
+    rows = [(doc_id, " ".join([f"w{i}"] * (i % 5 + 1)), f"s{i % 3}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = lambda found: sum(len(r.text.split()) for r in found)
+    mix = mixing.mixed(docs).collect()
+    assert abs(words(mix) - 1.5 * sum(len(t.split()) for _, t, _ in rows)) <= 3
+    assert max(collections.Counter(r.text for r in mix).values()) <= 2
+
+
 def test_balanced_shards(docs, rows):
     found = sharding.shards_by_bytes(docs.where("doc_id <> 55"), 4).collect()  # 55 alone outweighs a fair shard
     slots, homes, sizes = collections.defaultdict(set), collections.defaultdict(set), collections.Counter()
