@@ -88,6 +88,15 @@ def test_near_duplicates(docs, rows):
         assert found[k].component_id == min(reached)
 
 
+def test_one_row_stays_of_each_group(spark):
+    a, b, c, d = ("one two three four five", "six seven eight nine ten", "red green blue black white", "north east south west up")
+    rows = [(None, a), (None, a), (3, b), (3, b), (3, c), (2, c), (None, c), (3, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, a), (3, b), (2, c), (3, d)} and kept.count() == 4
+
+
 def test_links_find_every_close_pair(spark):
     rng = random.Random(1)
     values = {0, *(rng.getrandbits(64) for _ in range(40))}
