@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import decontamination, language_model, mixing, passages, quality, sharding, simhash, suffixes, tokens
+from cardledger.llm import (decontamination, infilling, language_model, mixing, passage_quality, passages, quality, sharding, simhash, spelling,
+                            suffixes, tokens)
 from cardledger.session import run_dir
 
 
@@ -68,3 +69,23 @@ def text_scores(spark: SparkSession, base: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
     """How many bytes of each document stand in long strings that repeat in the corpus, and a digest of the rest."""
     return suffixes.without_repeats(documents(spark, base)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    """The longer words of the corpus with the spelling that each is a rare variant of."""
+    return spelling.spelling_variants(documents(spark, base))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document would be labelled good, learned from three quarters of the labels."""
+    held_out, docs = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, documents(spark, base)
+    model = passage_quality.fitted(docs, spark.read.parquet(f"{base}/labels.parquet").where(~held_out))
+    return passage_quality.quality_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= passage_quality.ACCEPTED).cast("int").alias("predicted"))
+
+
+def infilling_examples(spark: SparkSession, base: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example: its form, sizes, and digests of the example and of the text rebuilt from it."""
+    return infilling.fill_in_middle(documents(spark, base)).select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
