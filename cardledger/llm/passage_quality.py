@@ -24,8 +24,8 @@ from cardledger.llm import texts as T
 
 PASSAGE_WORDS = 64
 #: Most labelled rows that the model is fitted on, the most bytes of text that they hold together, and the longest text among them.
-TRAIN_ROWS = 8_000
-TRAIN_BYTES = 16 << 20
+TRAIN_ROWS = 4_000
+TRAIN_BYTES = 8 << 20
 TRAIN_TEXT_BYTES = 256 << 10
 #: Groups of byte pairs that a passage is measured by; one more measure is its share of repeated words.
 PAIRS = 512
@@ -116,10 +116,12 @@ class Model:
         return {"encode": measures.T @ to_encoded, "shift": to_encoded.sum(0), "content": encoded.T @ to_content, "gate": encoded.T @ to_gate,
                 "attend": (to_strength * content * gate).sum(0), "judge": off @ pooled, "bias": off.sum(keepdims=True)}
 
-    def fit(self, texts: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> Model:
-        """Adam over shuffled batches of texts, with the step size falling to zero."""
-        passages, rng = Passages(texts), np.random.default_rng(1)
-        measures = [passages.measures(a, b) for a, b in zip(passages.bounds[:-1], passages.bounds[1:])]
+    def fit(self, texts: pa.Table) -> Model:
+        """Adam over shuffled batches of ``texts(text, quality)``, with the step size falling to zero."""
+        measures, labels, rng = [], texts["quality"].to_numpy().astype(np.float32), np.random.default_rng(1)
+        for part in T.slices(texts.to_batches()):
+            passages = Passages(part.column("text"))
+            measures += [passages.measures(a, b) for a, b in zip(passages.bounds[:-1], passages.bounds[1:])]
         mean, spread = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         rounds = [rng.permutation(len(labels))[i:i + BATCH] for _ in range(EPOCHS) for i in range(0, len(labels), BATCH)]
         for step, batch in enumerate(rounds, 1):
@@ -143,7 +145,7 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Model:
     texts = docs.select("doc_id", "text").where(size <= TRAIN_TEXT_BYTES).join(sample, "doc_id")
     total = F.sum(size).over(Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, 0))
     rows = texts.withColumn("total", total).where(F.col("total") <= TRAIN_BYTES).select("text", "quality").limit(2 * TRAIN_ROWS).toArrow()
-    return Model().fit(rows["text"], rows["quality"].to_numpy().astype(np.float32)) if rows.num_rows else Model()
+    return Model().fit(rows) if rows.num_rows else Model()
 
 
 def quality_scores(docs: DataFrame, model: Model) -> DataFrame:
