@@ -14,19 +14,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.codes import is_code, signed_amount
 from ..functions.money import MONEY, WIDE_MONEY, usage_percent
 from ..functions.timing import FIVE_MINUTES_US, midnight
 from ..operators import authorize as A
 from ..operators import balances as B
+from ..operators import decisions as D
 from ..operators import history as H
 from ..operators import integrity as I
 from ..operators import reports as R
 from ..operators.proximity import nearest_earlier_same_table
-from ..operators.tokens import mark_used
 from ..sources import storage
 from ..sources.tables import SCHEMAS
+from .state import AccountDecisions
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -211,69 +213,53 @@ def stream_international_alerts(spark: SparkSession, ledger: DataFrame, cards: D
 # Authorization
 
 
-def stream_authorize(spark: SparkSession, submissions: DataFrame, tables, out: str, checkpoint: str) -> None:
-    """Idempotent authorization across micro-batches, in arrival order.
+#: Request columns that postings and token results need, carried past the decision.
+REQUEST_COLUMNS = ["card_id", "amount", "transaction_type", "origin", "merchant_name", "authorization_code", "raw_payload", "requested_at", "token"]
 
-    The stored ledger's balances are computed once, when the stream starts.
-    Each micro-batch sees them plus the postings of earlier micro-batches, the
-    stored tokens plus the token results written so far, and is decided by the
-    ordered per-account pass in ``(received_at, request_id)`` order. Responses,
-    postings and token results are written per micro-batch; a request id that
-    was already answered is not answered again.
+
+def written_once(path: str, rows: DataFrame) -> DataFrame:
+    """The table at ``path``, written from ``rows`` unless an earlier run of the job did that."""
+    spark = rows.sparkSession
+    if storage.read_or_none(spark, path) is None:
+        rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stream_authorize(spark: SparkSession, submissions: DataFrame, tables, out: str, checkpoint: str,
+                     approvals_kept_ms: int | None = None) -> None:
+    """Idempotent authorization of a stream, in arrival order.
+
+    Balances, approvals and token results of the stream live in Spark's state store, keyed by account, and so do the request ids
+    already answered: no micro-batch reads what earlier ones wrote. The stored ledger is read once, when the stream first
+    starts; its balances and posting times are kept under ``out/start``. Each micro-batch writes its decisions once and takes
+    responses, postings and token results from them.
     """
-    seed_path = f"{out}/seed_balances"
-    if storage.read_or_none(spark, seed_path) is None:
-        (A.account_balances(tables.card_accounts, tables.account_statements, tables.ledger_txns)
-         .write.mode("overwrite").parquet(seed_path))
-    seed = spark.read.parquet(seed_path)
-    posting_cols = ["request_id", "transaction_id", *I.LEDGER_NAMES[1:]]
-
-    def earlier(path: str, batch_id: int) -> DataFrame | None:
-        # Outputs of earlier micro-batches only, by their folders: a re-run batch overwrites its own partial writes.
-        df = storage.read_or_none(spark, path)
-        return None if df is None else df.where(F.col("batch") < batch_id).drop("batch")
+    balances = written_once(f"{out}/start/balances", A.account_balances(tables.card_accounts, tables.account_statements, tables.ledger_txns))
+    spans = written_once(f"{out}/start/posting_spans", D.posting_spans(tables.ledger_txns))
+    last_id = written_once(f"{out}/start/last_id", tables.ledger_txns.agg(F.max("id").alias("id")))
+
+    requests = A.unique_requests(submissions)
+    rules = A.card_rules(tables.payment_cards, tables.card_bins, tables.card_blocks)
+    keep = [c for c in REQUEST_COLUMNS if c not in ("card_id", "merchant_name", "authorization_code")]
+    facts = D.known_facts(requests, rules, balances, spans, tables.txn_tokens, ("received_at", *keep))
+    kept = T.StructType([requests.schema[c] for c in REQUEST_COLUMNS])
+    decided = facts.groupBy("unit").transformWithState(
+        AccountDecisions(kept, approvals_kept_ms), T.StructType([*D.DECISION.fields, *kept.fields]), "append", "processingTime" if approvals_kept_ms else "none")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        answered = earlier(f"{out}/responses", batch_id)
-        batch = df.dropDuplicates(["request_id"])
-        if answered is not None:
-            batch = batch.join(answered.select("request_id"), "request_id", "left_anti")
-        requests = A.unique_requests(batch)
-        posted = earlier(f"{out}/postings", batch_id)
-        ledger = tables.ledger_txns
-        balances = seed
-        tokens = tables.txn_tokens
-        if posted is not None:
-            ledger = ledger.unionByName(posted.select(F.col("transaction_id").alias("id"), *I.LEDGER_NAMES[1:]))
-            moved = (posted.join(seed.select("account_id", "cutoff_date"), "account_id")
-                     .where(F.col("created_at") > midnight("cutoff_date"))
-                     .groupBy("account_id").agg(F.sum(signed_amount()).alias("extra")))
-            balances = (seed.join(moved, "account_id", "left")
-                        .withColumn("balance", (F.col("balance") + F.coalesce("extra", F.lit(0))).cast(WIDE_MONEY))
-                        .drop("extra"))
-        results = earlier(f"{out}/token_results", batch_id)
-        if results is not None:
-            tokens = mark_used(tokens, results.drop("batch_id"))
-        elig = A.card_eligibility(requests, tables.payment_cards, tables.card_bins, tables.card_blocks)
-        dups = A.duplicate_request_check(requests, ledger)
-        inputs = A.pass_inputs(requests, elig, balances, dups, tokens=tokens, order_col="received_at")
-        decided = A.decide_in_order(inputs, with_tokens=True, order_by="received_at").checkpoint()
-        new_postings = A.postings(requests, decided, tables.payment_cards, tables.card_accounts, ledger)
-        (decided.select("request_id", "outcome_code", "approved", "is_replay", F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{out}/responses/batch={batch_id}"))
-        (new_postings.select(*posting_cols).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out}/postings/batch={batch_id}"))
-        used = (decided.where("token_used").join(requests.select("request_id", "token", "requested_at"),
-                                                 "request_id")
-                .select("token", F.col("requested_at").alias("used_at"),
-                        F.col("requested_at").alias("order_at"),
-                        F.col("request_id").alias("order_id"), "approved",
-                        F.col("rejection_code").alias("result_code"), F.col("rejection_reason").alias("result_reason"),
-                        F.lit(None).cast("long").alias("result_transaction_id")))
-        (used.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out}/token_results/batch={batch_id}"))
-
-    run_until_caught_up(submissions, sink, checkpoint)
+        path = f"{out}/decisions/batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        rows = spark.read.schema(df.schema).parquet(path)
+        _batch_writer(f"{out}/responses")(rows.select("request_id", "outcome_code", "approved", "is_replay"), batch_id)
+        posted = A.postings(rows, rows, tables.payment_cards, tables.card_accounts, last_id)
+        _batch_writer(f"{out}/postings")(posted, batch_id)
+        used = (rows.where("token_used").join(posted.select("request_id", "transaction_id"), "request_id", "left")
+                .select("token", F.col("requested_at").alias("used_at"), F.col("requested_at").alias("order_at"),
+                        F.col("request_id").alias("order_id"), "approved", F.col("rejection_code").alias("result_code"),
+                        F.col("rejection_reason").alias("result_reason"), F.col("transaction_id").alias("result_transaction_id")))
+        _batch_writer(f"{out}/token_results")(used, batch_id)
+
+    run_until_caught_up(decided, sink, checkpoint)
 
 
 def final_responses(spark: SparkSession, out: str) -> DataFrame:
