@@ -63,20 +63,38 @@ def movement_since(checkpoints: DataFrame, movement: DataFrame,
             .agg(F.coalesce(F.sum("m.net"), F.lit(0)).cast(WIDE_MONEY).alias("delta")))
 
 
+def rows_since_checkpoints(checkpoints: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows of a ledger stored by day that can count for one of the ``checkpoints``.
+
+    Days before the oldest checkpoint are opened only for accounts without a statement, and not at all when there are none.
+    """
+    oldest, without = checkpoints.agg(F.min(F.when(F.col("has_statement"), F.col("cutoff_date"))), F.count_if(~F.col("has_statement"))).first()
+    if oldest is None:
+        return ledger
+    recent = ledger.where(F.col("day") >= F.lit(oldest))
+    if not without:
+        return recent
+    new = checkpoints.where(~F.col("has_statement")).select("account_id")
+    return recent.unionByName(ledger.where(F.col("day") < F.lit(oldest)).join(new, "account_id", "left_semi"))
+
+
+def balances_by_day(accounts: DataFrame, statements: DataFrame, ledger: DataFrame) -> DataFrame:
+    """:func:`realtime_balance` over a ledger stored by day with one row per id."""
+    cp = latest_statement(accounts, statements)
+    return (movement_since(cp, daily_movement(rows_since_checkpoints(cp, ledger), ids_unique=True))
+            .select("account_id", (F.col("closing_balance") + F.col("delta")).cast(WIDE_MONEY).alias("current_balance")))
+
+
 def ledger_delta(accounts: DataFrame, statements: DataFrame, ledger: DataFrame) -> DataFrame:
     """``account_id, cutoff_date, delta`` for every account."""
     cp = latest_statement(accounts, statements)
     return movement_since(cp, daily_movement(ledger)).select("account_id", "cutoff_date", "delta")
 
 
-def realtime_balance(accounts: DataFrame, statements: DataFrame, ledger: DataFrame,
-                     ids_unique: bool = False) -> DataFrame:
-    """``account_id, current_balance`` for every account: checkpoint closing plus delta.
-
-    ``ids_unique`` skips the id de-duplication for a ledger known to hold one row per id.
-    """
+def realtime_balance(accounts: DataFrame, statements: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``account_id, current_balance`` for every account: checkpoint closing plus delta."""
     cp = latest_statement(accounts, statements)
-    return (movement_since(cp, daily_movement(ledger, ids_unique=ids_unique))
+    return (movement_since(cp, daily_movement(ledger))
             .select("account_id",
                     (F.col("closing_balance") + F.col("delta")).cast(WIDE_MONEY).alias("current_balance")))
 

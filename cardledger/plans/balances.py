@@ -11,10 +11,11 @@ from ..functions.codes import is_code
 from ..functions.money import in_report_types, usage_percent
 from ..functions.timing import ts_literal
 from ..operators import balances as B
-from ..session import run_dir
+from ..operators.ledger import daily_movement
+from ..session import job_dir
 from ..sources import storage
 from ..sources.tables import SCHEMAS, Tables
-from .integrity import ledger_ingest
+from .integrity import ingested_ledger
 
 # Default "now" for the snapshot jobs: the end of the stored period.
 SNAPSHOT_NOW = "2025-04-01 00:00:00"
@@ -41,16 +42,14 @@ def account_balances(spark: SparkSession, base: str) -> DataFrame:
 
 
 def balances_from_ingested(spark: SparkSession, base: str, ledger_path: str | None = None) -> DataFrame:
-    """Current balances over a ledger written by the checked ingest (one row per id).
+    """Current balances over a ledger written by the checked ingest.
 
-    Without ``ledger_path``, the stored ledger is ingested first; what was ingested before is not appended again.
-
-    The ingest guarantees unique ids, so the id de-duplication shuffle, the
-    largest shuffle of the balance jobs, is skipped.
+    Without ``ledger_path``, the stored ledger is ingested first; what was ingested before is not appended again. Ids are
+    unique there and days have folders of their own, so no id shuffle is needed and days before the oldest checkpoint stay unread.
     """
     t = Tables(spark, base)
-    ledger = spark.read.schema(SCHEMAS["ledger_txns"]).parquet(ledger_path) if ledger_path else ledger_ingest(spark, base)
-    balances = B.realtime_balance(t.card_accounts, t.account_statements, ledger, ids_unique=True)
+    ledger = spark.read.parquet(ledger_path or ingested_ledger(spark, base))
+    balances = B.balances_by_day(t.card_accounts, t.account_statements, ledger)
     return balances.withColumn("current_balance", F.col("current_balance").try_cast("decimal(18,2)"))
 
 
@@ -86,19 +85,45 @@ def person_exposure(spark: SparkSession, base: str) -> DataFrame:
                     usage_percent("total_balance", "total_limit", "decimal(9,2)").alias("usage_percent")))
 
 
+MOVES = ["id", "account_id", "transaction_type", "amount", "status", "created_at"]
+BALANCES = "account_id long, cutoff_date date, closing_balance decimal(12,2), current_balance decimal(22,2)"
+FILES = "path string, size long, modified timestamp, moves string"
+
 
 def refresh_snapshot(spark: SparkSession, base: str, root: str, now: str = SNAPSHOT_NOW) -> DataFrame:
-    """Recompute the credit snapshot and publish it as a new version under ``root``.
+    """Bring the credit snapshot under ``root`` up to date and publish it as a new version, which is returned.
 
-    Every refresh is a version of its own, so a repeat shows the ledger as it is then. It is written completely, checked for
-    a unique ``account_id`` and only then published; readers of ``root`` see
-    the previous version until then. Returns the published version.
+    Only ledger files that no version has taken in are read. Their rows go, once per id, to a narrow ledger stored by day, and
+    balances are calculated anew from there for the accounts that they name and those whose newest statement changed; all others
+    keep theirs. Should a file that was taken in have changed or gone, everything starts afresh. A version is written
+    completely and checked for a unique ``account_id`` before readers see it.
     """
-    version = f"{now.replace(' ', 'T').replace(':', '')}-{uuid.uuid4().hex[:12]}"
-    storage.publish_version(spark, balance_snapshot(spark, base, now), root, version, ["account_id"])
-    return storage.read_published(spark, root)
+    t, done = Tables(spark, base), storage.published_paths(spark, root)
+    files = t.ledger_txns.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()
+    taken = {tuple(r)[:3]: r.moves for r in spark.read.schema(FILES).parquet(f"{done[-1]}/files").collect()} if done else {}
+    known = spark.createDataFrame([], BALANCES)
+    if taken and taken.keys() <= {tuple(f) for f in files}:
+        moves, known = next(iter(taken.values())), spark.read.schema(BALANCES).parquet(f"{done[-1]}/balances")
+    else:
+        moves, taken = f"{root}/moves={uuid.uuid4().hex}", {}
+    cp = B.latest_statement(t.card_accounts, t.account_statements).distinct()
+    new = [f.file_path for f in files if tuple(f) not in taken]
+    kept = known.join(cp.select("account_id", "cutoff_date", "closing_balance"), ["account_id", "cutoff_date", "closing_balance"], "left_semi")
+    if new:
+        added = spark.read.schema(SCHEMAS["ledger_txns"]).parquet(*new).where(is_code("status", "ACT") & (F.col("amount") > 0)).select(*MOVES)
+        storage.append_by_day(spark, added.dropDuplicates(["id"]), moves)
+        kept = kept.join(added.select("account_id").distinct(), "account_id", "left_anti")
+    stale = cp.join(kept, "account_id", "left_anti")
+    needed = spark.read.parquet(moves).join(stale.select("account_id"), "account_id", "left_semi")
+    fresh = (B.movement_since(stale, daily_movement(B.rows_since_checkpoints(stale, needed), ids_unique=True))
+             .withColumn("current_balance", (F.col("closing_balance") + F.col("delta")).cast("decimal(22,2)")))
+    balances = kept.unionByName(fresh.select(*kept.columns))
+    snapshot = in_report_types(B.balance_snapshot(t.card_accounts, balances.select("account_id", "current_balance"), ts_literal(now)))
+    storage.publish_tables(spark, {"balances": balances, "snapshot": snapshot, "files": spark.createDataFrame([(*f, moves) for f in files], FILES)},
+                           root, {"snapshot": "account_id"})
+    return spark.read.parquet(f"{storage.published_paths(spark, root)[-1]}/snapshot")
 
 
 def balance_snapshot_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Publish a fresh credit balance snapshot in the shared folder and return it."""
-    return refresh_snapshot(spark, base, run_dir(spark, "balance-snapshot"))
+    return refresh_snapshot(spark, base, job_dir(spark, "balance-snapshot", base))

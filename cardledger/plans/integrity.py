@@ -49,9 +49,9 @@ def ledger_conform(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_ledger_batch(spark: SparkSession, tables: Tables, batch: DataFrame, ledger_path: str,
-                        quarantine_path: str, stored: DataFrame | None = None) -> DataFrame:
-    """Append a batch's accepted rows to the ledger at ``ledger_path`` once per id and
-    its failed rows, with every failed rule, to ``quarantine_path``. Returns the rows appended.
+                        quarantine_path: str, stored: DataFrame | None = None) -> None:
+    """Append a batch's accepted rows to the ledger at ``ledger_path``, stored by day, once per id and
+    its failed rows, with every failed rule, to ``quarantine_path``.
 
     The batch is checked once and staged in the shared folder; both outputs
     are split from the staged rows. Running the same batch again appends
@@ -66,15 +66,20 @@ def ingest_ledger_batch(spark: SparkSession, tables: Tables, batch: DataFrame, l
     storage.append_once(spark, I.quarantined_ledger(staged, stored_ids).withColumn("failed",
                                                                                    F.array_join("failed", ";")),
                         quarantine_path, ["id", "failed"])
-    return storage.append_once(spark, I.accepted_ledger(staged, stored_ids), ledger_path, ["id"])
+    storage.append_by_day(spark, I.accepted_ledger(staged, stored_ids), ledger_path)
 
 
 def ledger_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Load the whole stored ledger as one incoming batch into the validated ledger; a rerun adds nothing."""
-    t = Tables(spark, base)
-    out = job_dir(spark, "ledger-ingest", base)
+    ledger = spark.read.parquet(ingested_ledger(spark, base)).select(*I.LEDGER_NAMES)
+    return ledger.join(Tables(spark, base).ledger_txns.select("id"), "id", "left_semi")
+
+
+def ingested_ledger(spark: SparkSession, base: str) -> str:
+    """The folder of the validated ledger, with every row of the stored ledger taken in."""
+    t, out = Tables(spark, base), job_dir(spark, "ledger-ingest", base)
     ingest_ledger_batch(spark, t, t.ledger_txns, f"{out}/ledger_txns", f"{out}/ledger_quarantine")
-    return spark.read.parquet(f"{out}/ledger_txns").join(t.ledger_txns.select("id"), "id", "left_semi")
+    return f"{out}/ledger_txns"
 
 
 def master_data_load(spark: SparkSession, base: str) -> DataFrame:

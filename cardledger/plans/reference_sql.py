@@ -92,9 +92,9 @@ FROM per WHERE person_id IN (SELECT id FROM persons)
 
 CREDIT_RISK_LIVE_SQL = "WITH " + _BALANCES + f""",
 u AS (
-  SELECT c.id AS card_id, c.cardholder_name, a.account_number, a.credit_limit, b.current_balance,
-         CAST(a.credit_limit - b.current_balance AS DECIMAL(12,2)) AS available_credit,
-         CAST({_usage('b.current_balance', 'a.credit_limit')} AS DECIMAL(7,2)) AS usage_percent
+  SELECT c.id AS card_id, c.cardholder_name, a.account_number, a.credit_limit, CAST(b.current_balance AS DECIMAL(18,2)) AS current_balance,
+         CAST(a.credit_limit - b.current_balance AS DECIMAL(18,2)) AS available_credit,
+         CAST({_usage('b.current_balance', 'a.credit_limit')} AS DECIMAL(22,2)) AS usage_percent
   FROM payment_cards c JOIN card_accounts a ON a.id = c.account_id JOIN bal b ON b.account_id = a.id
   WHERE a.credit_limit > 0)
 SELECT *, CASE WHEN usage_percent <= 90 THEN 'MEDIUM' ELSE 'HIGH' END AS risk

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.money import in_report_types
 from ..functions.timing import ts_literal
@@ -24,7 +25,8 @@ def credit_risk_live(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     accounts = t.card_accounts
     balances = B.realtime_balance(accounts, t.account_statements, t.ledger_txns)
-    return in_report_types(R.credit_risk_live(accounts, t.payment_cards, balances))
+    return R.credit_risk_live(accounts, t.payment_cards, balances).withColumns({
+        c: F.col(c).cast(kind) for c, kind in (("current_balance", "decimal(18,2)"), ("available_credit", "decimal(18,2)"), ("usage_percent", "decimal(22,2)"))})
 
 
 def credit_risk_snapshot(spark: SparkSession, base: str, now: str = SNAPSHOT_NOW) -> DataFrame:

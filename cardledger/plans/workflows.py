@@ -86,4 +86,4 @@ def checked_append(spark: SparkSession, base: str, stored: DataFrame, incoming:
     """
     ingest_ledger_batch(spark, Tables(spark, base), incoming, f"{out}/ledger_txns", f"{out}/ledger_quarantine", stored)
     return (spark.read.schema(SCHEMAS["ledger_txns"]).parquet(f"{out}/ledger_txns")
-            .join(incoming.select("id"), "id", "left_semi"))
+            .join(incoming.select("id"), "id", "left_semi").select(*SCHEMAS["ledger_txns"].names))

@@ -5,10 +5,13 @@ files:
 
 * :func:`append_once` adds the rows whose key is not yet in the target, so
   running the same batch again adds nothing.
-* :func:`publish_version` writes a complete new version folder, checks it, and
+* :func:`append_by_day` does the same for ledger rows kept in one folder per day,
+  where a batch opens only the days it touches.
+* :func:`publish_tables` writes a complete new version folder, checks it, and
   only then appends a marker row naming it. Readers follow the newest marker,
   so they keep reading the previous version until the new one is whole, and
-  no folder that may be read is ever overwritten.
+  no folder that may be read is ever overwritten. A version may hold whole
+  tables or only what it adds to earlier ones (:func:`published_layers`).
 """
 
 from __future__ import annotations
@@ -21,9 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from ..functions.timing import movement_day
 from ..session import run_dir
 
 MARKERS = "_published"
+#: Partition column of ledgers stored by day.
+DAY = "day"
 MARKER_SCHEMA = T.StructType([T.StructField("version", T.StringType()),
                               T.StructField("path", T.StringType()),
                               T.StructField("rows", T.LongType()),
@@ -57,26 +63,17 @@ def append_once(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]
     return staged
 
 
-def publish_version(spark: SparkSession, df: DataFrame, root: str, version: str,
-                    unique_keys: list[str]) -> str:
-    """Write ``df`` as version ``version`` under ``root``, check keys, then publish it.
+def append_by_day(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append rows, once per ``id``, to the table at ``path``, which is stored by :func:`movement_day` of ``created_at``.
 
-    A version that is already published is left untouched and returned. Each
-    attempt writes to a folder of its own that only the marker names, so a job
-    stopped before the marker can run again.
-    Raises ``ValueError`` when a key repeats; the unpublished folder is then
-    never read.
+    Copies of an id share their time, so stored ids are looked up only in the days that the batch touches.
     """
-    markers = read_or_none(spark, f"{root}/{MARKERS}", MARKER_SCHEMA)
-    if markers is not None and not markers.where(F.col("version") == version).isEmpty():
-        return markers.where(F.col("version") == version).first()["path"]
-    path = f"{root}/version={version}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
-    if not written.groupBy(*unique_keys).count().where("count > 1").isEmpty():
-        raise ValueError(f"{root}: key {unique_keys} repeats in version {version}; not published")
-    _mark(spark, root, version, path, written.count())
-    return path
+    new = rows.withColumn(DAY, movement_day("created_at"))
+    stored = read_or_none(spark, path, new.schema)
+    if stored is not None:
+        days = [r[0] for r in new.select(DAY).distinct().collect()]
+        new = new.join(stored.where(F.col(DAY).isin(days)).select("id"), "id", "left_anti")
+    new.hint("rebalance", F.col(DAY)).write.partitionBy(DAY).mode("append").parquet(path)
 
 
 def _mark(spark: SparkSession, root: str, version: str, path: str, rows: int) -> None:
@@ -84,12 +81,18 @@ def _mark(spark: SparkSession, root: str, version: str, path: str, rows: int) ->
      .coalesce(1).write.mode("append").parquet(f"{root}/{MARKERS}"))
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> None:
-    """Write several tables as one new version under ``root``; a single marker makes them visible together."""
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, unique: dict[str, str] | None = None) -> None:
+    """Write several tables as one new version under ``root``; a single marker makes them visible together.
+
+    ``unique`` names a key per table that must not repeat. If it does, the job ends with ``ValueError`` and the version is never read.
+    """
     version = uuid.uuid4().hex
     path = f"{root}/version={version}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    for name, key in (unique or {}).items():
+        if not spark.read.parquet(f"{path}/{name}").groupBy(key).count().where("count > 1").isEmpty():
+            raise ValueError(f"{root}: {key} repeats in {name}; not published")
     _mark(spark, root, version, path, len(tables))
 
 
@@ -99,10 +102,9 @@ def published_paths(spark: SparkSession, root: str) -> list[str]:
     return [] if markers is None else [r["path"] for r in markers.orderBy("published_at").collect()]
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """The version published last under ``root``."""
-    markers = read_or_none(spark, f"{root}/{MARKERS}", MARKER_SCHEMA)
-    if markers is None:
-        raise FileNotFoundError(f"nothing published under {root}")
-    latest = markers.orderBy(F.col("published_at").desc()).first()
-    return spark.read.parquet(latest["path"])
+def published_layers(spark: SparkSession, root: str, name: str, schema: T.StructType | str) -> DataFrame:
+    """The rows of table ``name`` in all versions under ``root``, with ``layer``, the number of their version from 0."""
+    rows = spark.createDataFrame([], schema).withColumn("layer", F.lit(0))
+    for i, path in enumerate(published_paths(spark, root)):
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{path}/{name}").withColumn("layer", F.lit(i)))
+    return rows

@@ -126,6 +126,12 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
 
+    def having(self, **tables: DataFrame) -> Tables:
+        """The same tables but for those given here."""
+        out = Tables(self.spark, self.base)
+        out.__dict__.update(tables)
+        return out
+
 
 class ReplacedTables(Tables):
     """The tables of a data folder, but those in ``names`` as they were written below ``folder``."""

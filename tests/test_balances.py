@@ -1,10 +1,21 @@
+import glob
+import os
+import re
+import shutil
+
 import pytest
+from pyspark.sql import functions as F
 
+from cardledger.operators import balances as OB
 from cardledger.plans import balances as P
+from cardledger.plans import integrity as PI
 from cardledger.plans import reference_sql as S
 from cardledger.plans import reports as R
 
-from .conftest import assert_same
+from cardledger.sources.tables import Tables
+
+from .conftest import assert_same, rows_of
+from .test_streaming import split_table
 
 CASES = [
     (P.latest_statement, S.LATEST_STATEMENT_SQL),
@@ -37,43 +48,68 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, base), base, sql)
 
 
-def test_balances_from_ingested_ledger_skip_dedupe(spark, data_root, tmp_path):
-    from cardledger.plans import integrity as PI
-    from cardledger.sources.tables import Tables
-    from .conftest import rows_of
+def static_plan(spark, df):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_balances_from_ingested_ledger_skip_dedupe_and_old_days(spark, data_root, tmp_path):
     base = f"{data_root}/odd"
     t = Tables(spark, base)
     ledger = str(tmp_path / "ledger")
     PI.ingest_ledger_batch(spark, t, t.ledger_txns, ledger, str(tmp_path / "quarantine"))
     fast = P.balances_from_ingested(spark, base, ledger)
     # Rejected rows are absent from the ingested ledger, so compare with the operator on the same rows.
-    from cardledger.operators import balances as OB
     slow = OB.realtime_balance(t.card_accounts, t.account_statements, spark.read.parquet(ledger))
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        fast_plan = fast._jdf.queryExecution().executedPlan().toString()
-        slow_plan = slow._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "hashpartitioning(id#" in slow_plan and "hashpartitioning(id#" not in fast_plan
+    assert "hashpartitioning(id#" in static_plan(spark, slow) and "hashpartitioning(id#" not in static_plan(spark, fast)
     assert rows_of(fast) == rows_of(slow)
 
+    newest = t.account_statements.where("account_id is not null").groupBy("account_id").agg(F.max("cutoff_date").alias("cutoff_date"))
+    with_one = t.card_accounts.join(newest.where("cutoff_date >= '2025-01-15'").select(F.col("account_id").alias("id")), "id", "left_semi")
+    some = OB.balances_by_day(with_one, t.account_statements, spark.read.parquet(ledger))
+    oldest = with_one.join(newest, with_one["id"] == newest["account_id"]).agg(F.min("cutoff_date")).first()[0]
+    plan = static_plan(spark, some)
+    assert plan.count("Scan parquet") == static_plan(spark, OB.latest_statement(with_one, t.account_statements)).count("Scan parquet") + 1
+    assert re.search(rf"PartitionFilters: \[[^]]*\(day#\d+ >= {oldest}\)", plan)
+    assert rows_of(some) == rows_of(OB.realtime_balance(with_one, t.account_statements, spark.read.parquet(ledger)))
+
+
+def test_snapshot_takes_in_only_new_files(spark, data_root, tmp_path):
+    base, root = str(tmp_path / "base"), str(tmp_path / "root")
+    for name in ("card_accounts", "account_statements"):
+        shutil.copytree(f"{data_root}/odd/{name}.parquet", f"{base}/{name}.parquet") if os.path.isdir(f"{data_root}/odd/{name}.parquet") else (
+            os.makedirs(base, exist_ok=True), shutil.copy(f"{data_root}/odd/{name}.parquet", base))
+    moved = lambda: {f.split("day=")[1] for f in spark.read.parquet(*glob.glob(f"{root}/moves=*")).inputFiles()}
+    for parts in (1, 2, 3):
+        split_table(f"{data_root}/odd", "ledger_txns", base, 3, upto=parts)
+        assert rows_of(P.refresh_snapshot(spark, base, root)) == rows_of(P.balance_snapshot(spark, base))
+        assert len(glob.glob(f"{root}/moves=*")) == 1
+    before = moved()
+    # One more statement: its account is calculated anew though the ledger stands still.
+    newest = Tables(spark, base).account_statements.where("account_id is not null").orderBy("id").limit(1)
+    (Tables(spark, base).account_statements.unionByName(newest.withColumns({"cutoff_date": F.lit("2025-03-01").cast("date"), "id": F.lit(10**9), "closing_balance": F.lit(5)}))
+     .coalesce(1).write.parquet(f"{tmp_path}/statements"))
+    os.rename(f"{base}/account_statements.parquet", f"{tmp_path}/old.parquet")
+    shutil.copytree(f"{tmp_path}/statements", f"{base}/account_statements.parquet")
+    assert rows_of(P.refresh_snapshot(spark, base, root)) == rows_of(P.balance_snapshot(spark, base)) and moved() == before
+    # A file that was taken in is replaced: everything starts afresh.
+    split_table(f"{data_root}/sf0.01", "ledger_txns", base, 3)
+    assert rows_of(P.refresh_snapshot(spark, base, root)) == rows_of(P.balance_snapshot(spark, base))
+    assert len(glob.glob(f"{root}/moves=*")) == 2
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_balance_after_every_row_equals_current(spark, data_root, folder):
-    from .conftest import rows_of
     base = f"{data_root}/{folder}"
     late = P.balance_as_of(spark, base, "2030-01-01 00:00:00")
     assert rows_of(late) == rows_of(P.account_balances(spark, base))
 
 
 def test_backfilled_chain_plus_later_rows_equals_balance_without_statements(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from cardledger.operators import balances as OB
     from cardledger.plans import statements as PS
-    from cardledger.sources.tables import Tables
-    from .conftest import rows_of
     base = f"{data_root}/sf0.01"
     t = Tables(spark, base)
     chain = PS.statement_backfill(spark, base)

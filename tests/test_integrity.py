@@ -57,9 +57,12 @@ def test_ingest_is_idempotent(spark, data_root, tmp_path):
     base = f"{data_root}/odd"
     t = Tables(spark, base)
     ledger, quarantine = str(tmp_path / "ledger"), str(tmp_path / "quarantine")
-    first = P.ingest_ledger_batch(spark, t, t.ledger_txns, ledger, quarantine).count()
-    again = P.ingest_ledger_batch(spark, t, t.ledger_txns, ledger, quarantine).count()
+    P.ingest_ledger_batch(spark, t, t.ledger_txns.where("id % 2 = 0"), ledger, quarantine)
+    half = spark.read.parquet(ledger).count()
+    P.ingest_ledger_batch(spark, t, t.ledger_txns, ledger, quarantine)
+    first = spark.read.parquet(ledger).count()
+    P.ingest_ledger_batch(spark, t, t.ledger_txns, ledger, quarantine)
     stored = spark.read.parquet(ledger)
-    assert first > 0 and again == 0
+    assert 0 < half < first
     assert stored.count() == stored.select("id").distinct().count() == first
     assert spark.read.parquet(quarantine).count() > 0

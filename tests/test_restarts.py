@@ -88,7 +88,7 @@ def test_idempotent_run_stopped_before_its_marker(spark, data_root, tmp_path, mo
     posted = rows_of(spark.read.parquet(f"{out}/ledger_additions"))
     PA.record_idempotent_run(spark, t, out)
     assert rows_of(spark.read.parquet(f"{out}/ledger_additions")) == posted
-    assert storage.read_published(spark, f"{out}/txn_tokens").count() == t.txn_tokens.count()
+    assert len(storage.published_paths(spark, out)) == 1 and PA.current_tokens(spark, t, out).count() == t.txn_tokens.count()
 
 
 def test_snapshot_stopped_before_its_marker(spark, data_root, tmp_path, monkeypatch):
