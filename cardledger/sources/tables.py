@@ -128,8 +128,8 @@ class Tables:
 
     def having(self, **tables: DataFrame) -> Tables:
         """The same tables but for those given here."""
-        out = Tables(self.spark, self.base)
-        out.__dict__.update(tables)
+        out = object.__new__(type(self))
+        out.__dict__.update(self.__dict__, **tables)
         return out
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.codes import is_code, signed_amount
-from ..functions.money import MONEY, WIDE_MONEY, usage_percent
-from ..functions.timing import FIVE_MINUTES_US, midnight
+from ..functions.money import WIDE_MONEY, usage_percent
+from ..functions.timing import FIVE_MINUTES_US, midnight, movement_day
 from ..operators import authorize as A
 from ..operators import balances as B
 from ..operators import decisions as D
@@ -73,21 +73,19 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], empty: DataF
 
 def stream_balances(spark: SparkSession, ledger: DataFrame, accounts: DataFrame, statements: DataFrame,
                     out: str, checkpoint: str, alerts: bool = False) -> None:
-    """Keep each account's movement since its checkpoint current as postings stream in.
+    """Keep every account's movement per day current as postings stream in.
 
     Rows are de-duplicated on ``id`` in the state store across micro-batches
-    (no watermark, so late rows still count). The per-account sum runs in
-    update mode; each micro-batch writes the accounts it changed. With
-    ``alerts``, the first time an account's usage reaches 70 or 90 percent is
-    written to ``out/alerts``.
+    (no watermark, so late rows still count). The sums run in update mode; each
+    micro-batch writes the days it changed. Balances are taken from these sums
+    and the statements of the moment, so a statement may close while the
+    stream runs. With ``alerts``, the first time an account's usage reaches 70
+    or 90 percent is written to ``out/alerts``.
     """
-    cp = B.latest_statement(accounts, statements).select("account_id", "cutoff_date", "closing_balance")
     posted = (ledger.where(is_code("status", "ACT") & (F.col("amount") > 0))
-              .select("id", "account_id", "transaction_type", "amount", "created_at")
+              .select("id", "account_id", "transaction_type", "amount", movement_day("created_at").alias("day"))
               .dropDuplicates(["id"]))
-    moved = (posted.join(cp, "account_id")
-             .where(F.col("created_at") > midnight("cutoff_date"))
-             .groupBy("account_id").agg(F.sum(signed_amount()).alias("delta")))
+    moved = posted.groupBy("account_id", "day").agg(F.sum(signed_amount()).alias("net"))
     write_updates = _batch_writer(f"{out}/updates")
     limits = accounts.where(is_code("account_type", "CRD") & (F.col("credit_limit") > 0)).select(
         F.col("id").alias("account_id"), "credit_limit")
@@ -96,9 +94,8 @@ def stream_balances(spark: SparkSession, ledger: DataFrame, accounts: DataFrame,
         write_updates(df, batch_id)
         if not alerts:
             return
-        now = (df.join(cp, "account_id").join(limits, "account_id")
-               .select("account_id", (F.col("closing_balance") + F.col("delta")).cast(WIDE_MONEY).alias("balance"),
-                       "credit_limit"))
+        touched = spark.read.parquet(f"{out}/updates/batch={batch_id}").select("account_id").distinct()
+        now = final_balances(spark, accounts, statements, out, touched).join(limits, "account_id").withColumnRenamed("current_balance", "balance")
         now = now.withColumn("usage_percent", usage_percent("balance", "credit_limit"))
         crossed = now.select("*", F.explode(F.array(F.lit(70), F.lit(90))).alias("threshold")).where(
             F.col("usage_percent") >= F.col("threshold"))
@@ -114,13 +111,14 @@ def stream_balances(spark: SparkSession, ledger: DataFrame, accounts: DataFrame,
     run_until_caught_up(moved, sink, checkpoint, "update")
 
 
-def final_balances(spark: SparkSession, accounts: DataFrame, statements: DataFrame, out: str) -> DataFrame:
+def final_balances(spark: SparkSession, accounts: DataFrame, statements: DataFrame, out: str, some: DataFrame | None = None) -> DataFrame:
+    """``account_id, current_balance`` of all accounts (or those in ``some``) from the streamed sums after their newest statement."""
     cp = B.latest_statement(accounts, statements)
-    empty = spark.createDataFrame([], "account_id bigint, delta decimal(22,2)")
-    moved = latest_per_key(spark, f"{out}/updates", ["account_id"], empty)
-    return (cp.join(moved, "account_id", "left")
-            .select("account_id", (F.col("closing_balance") + F.coalesce("delta", F.lit(0))).try_cast(MONEY)
-                    .alias("current_balance")))
+    moved = latest_per_key(spark, f"{out}/updates", ["account_id", "day"], spark.createDataFrame([], "account_id bigint, day date, net decimal(22,2)"))
+    if some is not None:
+        cp, moved = (x.join(some, "account_id", "left_semi") for x in (cp, moved))
+    return (B.movement_since(cp, moved)
+            .select("account_id", (F.col("closing_balance") + F.col("delta")).cast(WIDE_MONEY).alias("current_balance")))
 
 
 # ---------------------------------------------------------------------------

@@ -7,8 +7,9 @@ from cardledger.plans import authorize as PA
 from cardledger.plans import balances as PB
 from cardledger.plans import integrity as PI
 from cardledger.plans import reports as PR
+from cardledger.plans import statements as PS
 from cardledger.plans import streaming as P
-from cardledger.sources.tables import Tables
+from cardledger.sources.tables import SCHEMAS, Tables
 from cardledger.streaming import jobs as S
 
 from .conftest import rows_of
@@ -109,6 +110,23 @@ def test_balance_restart_from_checkpoint(spark, data_root, tmp_path):
     assert rows_of(got) == rows_of(PB.account_balances(spark, base))
 
 
+def test_streamed_balances_follow_a_statement_that_closes_meanwhile(spark, data_root, tmp_path):
+    base, src, out = f"{data_root}/odd", str(tmp_path / "src"), str(tmp_path / "out")
+    split_table(base, "ledger_txns", src, 2, upto=1)
+    P.streaming_balance(spark, base, src, 1, out)
+    later = str(tmp_path / "later")
+    for name in ("card_accounts", "ledger_txns"):
+        os.makedirs(later, exist_ok=True)
+        os.symlink(f"{base}/{name}.parquet", f"{later}/{name}.parquet")
+    target = f"{tmp_path}/closed"
+    PS.append_closed_statements(spark, base, target)
+    Tables(spark, base).account_statements.unionByName(spark.read.schema(SCHEMAS["account_statements"]).parquet(target)).write.parquet(f"{later}/account_statements.parquet")
+    split_table(base, "ledger_txns", src, 2)
+    assert rows_of(P.streaming_balance(spark, later, src, 1, out)) == rows_of(PB.account_balances(spark, later))
+    changed = PB.latest_statement(spark, later).exceptAll(PB.latest_statement(spark, base))
+    assert changed.count() > 5
+
+
 def test_authorization_restart_posts_once(spark, data_root, tmp_path):
     from pyspark.sql import functions as F
     base = f"{data_root}/odd"

@@ -1,8 +1,12 @@
 """Jobs that write: what they store, and that running them again adds nothing."""
 
 import datetime as dt
+import os
+import shutil
 from collections import defaultdict
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cardledger.plans import history as PH
@@ -24,12 +28,31 @@ def test_change_merge_publishes_everything_once(spark, data_root, tmp_path):
         _, history, after = PH.entity_run(t, entity)
         assert rows_of(getattr(merged, entity.table)) == rows_of(after)
         assert rows_of(spark.read.parquet(f"{path}/{name}_history")) == rows_of(history)
+        # Only changed rows are written, however large the table is.
+        assert spark.read.parquet(f"{path}/{name}_changes").count() == history.select(entity.key).distinct().count() < after.count() / 2
     assert rows_of(spark.read.parquet(f"{path}/refused")) == rows_of(PH.rejected_changes(spark, base))
+    assert sorted(os.listdir(path)) == sorted([*(f"{e}_{x}" for e in PH.H.ENTITIES for x in ("history", "changes")), "refused"])
     again = PH.merge_changes(spark, base, root)
     assert storage.published_paths(spark, root) == [path]
     assert rows_of(again.card_accounts) == rows_of(merged.card_accounts)
 
 
+def test_feed_merged_in_parts_equals_one_merge(spark, data_root, tmp_path):
+    base, feed = str(tmp_path / "base"), f"{data_root}/odd/entity_changes.parquet"
+    shutil.copytree(f"{data_root}/odd", base)
+    changes, parts = pq.read_table(feed), 3
+    for i in range(parts):
+        # Each part brings the feed so far again, and the tables are written whole once in between.
+        os.remove(f"{base}/entity_changes.parquet")
+        upto = pc.greater(pc.fill_null(changes["seq"], 0), pc.max(changes["seq"]).as_py() * (i + 1) // parts)
+        pq.write_table(changes.filter(pc.invert(upto)), f"{base}/entity_changes.parquet")
+        merged = PH.merge_changes(spark, base, f"{tmp_path}/parts", layers=1)
+    paths = storage.published_paths(spark, f"{tmp_path}/parts")
+    assert [os.path.exists(f"{p}/persons") for p in paths] == [False, True, False]
+    for entity in PH.H.ENTITIES.values():
+        assert rows_of(getattr(merged, entity.table)) == rows_of(PH.entity_run(Tables(spark, f"{data_root}/odd"), entity)[2])
+
+
 def test_card_issuance_appends_full_cards_once(spark, data_root):
     base = f"{data_root}/sf0.01"
     first, t = rows_of(W.card_issuance(spark, base)), Tables(spark, base)
