@@ -43,10 +43,24 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None
     return reader.parquet(f"{base.rstrip('/')}/{name}.parque[t]")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_until_caught_up(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now, micro-batch by micro-batch, then stop."""
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """Process everything available now, micro-batch by micro-batch, then stop.
+
+    State is kept by RocksDB, which holds it on disk and which keyed state needs. A stream takes the setting when it starts, so the
+    session's own is put back at once.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        conf.set(STATE_STORE, before)
     q.awaitTermination()
 
 
