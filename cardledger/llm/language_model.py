@@ -10,7 +10,8 @@ of the last one seen counts.
 Contexts are kept with their latest byte first and dealt by their latest two bytes, so a bucket holds whole
 branches of the tree; only sums for the at most 65,280 decisions after one byte pass through the driver. Each
 chunk of documents sends its different byte sequences and words with their training counts, and gets back
-the probability and the corpus count of each, so no task holds the whole model.
+the probability and the corpus count of each in the same order, so no task holds the whole model. From 65,536 chunks
+on, buckets no longer grow in number but in size.
 
 Besides the model's score, each text gets a plain one from word counts with add-one smoothing. Null and empty
 texts hold only the end. Equal rows are separate documents. An empty table gives an empty result, and texts
@@ -31,6 +32,8 @@ from cardledger.session import shared_dir
 
 DEPTH = 6
 KEY_BITS = 8 * (DEPTH + 1)
+#: Leading bits of a key that its latest two context bytes fill.
+DEALT_BITS = 16
 END = ord("\n")
 END_WORD = T.mix(np.array([END], np.uint64))
 #: Deals the latest two context bytes evenly over the key space, and back.
@@ -161,9 +164,10 @@ def questions_of(bits: int):
             edges = np.searchsorted(keys >> U(size - bits), np.arange((1 << bits) + 1, dtype=U))
             rows.append([(keys[a:b], counts[a:b]) for a, b in zip(edges[:-1], edges[1:])])
         pack = lambda keys, counts: (X.squeezed(np.diff(keys, prepend=U(0))), X.squeezed(counts))
-        packed = [[*pack(*g), *pack(*w)] for g, w in zip(*rows)]
-        return pa.table([pa.array(range(1 << bits), pa.int32()), pa.array([table["chunk"][0].as_py()] * (1 << bits), pa.int32()),
-                         *(pa.array(x, pa.binary()) for x in zip(*packed))], QUESTION_NAMES)
+        packed = [(b, *pack(*g), *pack(*w)) for b, (g, w) in enumerate(zip(*rows)) if len(g[0]) or len(w[0])]
+        bucket, *packed = zip(*packed)
+        return pa.table([pa.array(bucket, pa.int32()), pa.array([table["chunk"][0].as_py()] * len(bucket), pa.int32()),
+                         *(pa.array(x, pa.binary()) for x in packed)], QUESTION_NAMES)
 
     return run
 
@@ -221,14 +225,14 @@ def answers_of(top: list[list]):
         found = predict(keys, [*branches, (latest, top[0]), (lambda k: k & U(0), top[1])])
         found = np.rint(-found * FRACTION).astype(np.int64)
         words, known, totals_of = merged(rows, "word")
-        return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "grams": rows["grams"],
+        return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"],
                          "logs": pa.array([X.squeezed(found[np.searchsorted(keys, k)]) for k in asked], pa.binary()),
                          "word_counts": pa.array([X.squeezed(totals_of[np.searchsorted(known, k)]) for k in words], pa.binary())})
 
     return run
 
 
-ANSWERS = "chunk int, bucket int, grams binary, logs binary, word_counts binary"
+ANSWERS = "chunk int, bucket int, logs binary, word_counts binary"
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -236,6 +240,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     n_known (tokens seen in training), train_tokens, base_score and score (log10), and bits_per_byte."""
     shared_dir(docs.sparkSession)
     chunks, bits = X.chunked(docs.withColumn("held_out", F.coalesce(held_out, F.lit(False))), "held_out")
+    # More buckets would tear apart the contexts that share two bytes.
+    bits = min(bits, DEALT_BITS)
     groups = chunks.groupBy("chunk")
     questions = groups.applyInArrow(questions_of(bits), QUESTIONS).checkpoint()
     sums = (questions.groupBy("bucket").applyInArrow(summarize, "node long, zeros long, ones long, logs double")
@@ -246,10 +252,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, answers = X.in_order(table), answers.sort_by("bucket")
-        keys = np.concatenate([np.cumsum(X.spread_out(x), dtype=U) for x in answers["grams"].to_pylist()])
+        parts = [x[1:] for x in parts_of(table)]
+        keys = np.unique(np.concatenate([np.unique(own) for own, *_ in parts]))
         logs = np.concatenate([X.spread_out(x) for x in answers["logs"].to_pylist()]) / -FRACTION
         counts = np.concatenate([X.spread_out(x).astype(np.int64) for x in answers["word_counts"].to_pylist()])
-        found = list(parts_of_scores(table, keys, logs))
+        found = list(scores_of(parts, keys, logs))
         score, size, bounds = (np.concatenate([f[i] for f in found]) for i in range(3))
         words, inverse = np.unique(np.concatenate([END_WORD, *(f[3] for f in found)]), return_inverse=True)
         count = counts[inverse]
@@ -267,8 +274,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         finish, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
 
 
-def parts_of_scores(table: pa.Table, keys: np.ndarray, logs: np.ndarray):
+def scores_of(parts: list[tuple], keys: np.ndarray, logs: np.ndarray):
     """For each slice of a chunk: score, bytes and words of each text, and its word hashes."""
-    for _, own, offsets, words, bounds in parts_of(table):
+    for own, offsets, words, bounds in parts:
         total = np.concatenate([[0.0], np.cumsum(logs[T.places(keys, own)])])
         yield total[offsets[1:]] - total[offsets[:-1]], np.diff(offsets), np.diff(bounds), words

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.ordering import ROW, keyed, numbered
+from cardledger.llm.ordering import keyed, numbered
 from cardledger.session import shared_dir
 
 WEIGHTS = (3, 1, 2)
@@ -115,5 +115,6 @@ def copies_taken(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: flo
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """The mix itself: each row of ``docs`` with all its columns, as often as it is taken."""
     rows = keyed(docs)
-    taken = copies_taken(rows, weights, share, ("doc_id", ROW)).where("copies > 0").select(ROW, F.col("copies").cast("int").alias("_copies"))
-    return rows.join(taken, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    taken = copies_taken(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), weights, share, ("doc_id", "row"))
+    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return rows.join(taken.where("copies > 0").select("row", "copies"), "row").select("doc", times).select("doc.*")

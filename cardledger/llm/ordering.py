@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cardledger.session import run_dir, shared_dir
 
 PART = "_part"
-ROW = "_row"
 
 
 def running_totals(df: DataFrame, groups: list[str], order: list[str], weights: dict[str, Column]) -> DataFrame:
@@ -40,11 +39,12 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str) -> D
 
 
 def keyed(df: DataFrame) -> DataFrame:
-    """``df`` with a different number for each row in the column ROW, written once and read back.
+    """(row, doc): the rows of ``df``, each as a struct with a number of its own, written once and read back.
 
-    Rows need not differ in anything else. The numbers are stored, since another run could give them to other rows.
+    Rows need not differ in anything, and their columns may have any name. The numbers are stored, since another run could give
+    them to other rows.
     """
-    rows = df.withColumn(ROW, F.monotonically_increasing_id())
+    rows = df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
     path = run_dir(df.sparkSession, "rows")
     rows.write.parquet(path)
     return df.sparkSession.read.schema(rows.schema).parquet(path)

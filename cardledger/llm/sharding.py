@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.ordering import numbered, running_totals
+from cardledger.llm.ordering import keyed, numbered, running_totals
 from cardledger.session import shared_dir
 
 SHARDS = 8
@@ -31,11 +31,12 @@ def text_number(column: str) -> Column:
     return F.conv(F.hex(F.rpad(F.substring(F.col(column).cast("binary"), 1, 6), 6, F.lit(b"\0"))), 16, 10).cast("double")
 
 
-def grouped(docs: DataFrame) -> DataFrame:
+def grouped(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per document with its size, checksum and group of equal texts, and its metadata as numbers."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-                       F.xxhash64(text).alias("copies"), F.col("doc_id").cast("double").alias("at"), text_number("source").alias("origin"))
+    at = text_number("doc_id") if docs.schema["doc_id"].dataType.typeName() == "string" else F.col("doc_id").cast("double")
+    return docs.select(*keys, (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                       F.xxhash64(text).alias("copies"), at.alias("at"), text_number("source").alias("origin"))
 
 
 def assign(groups: DataFrame, shards: int, dimensions: list[str]) -> DataFrame:
@@ -86,11 +87,19 @@ def assign(groups: DataFrame, shards: int, dimensions: list[str]) -> DataFrame:
     return out
 
 
-def shards_by_bytes(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """doc_id, size, text_crc32, shard and the document's slot in its shard, by doc_id."""
+def shards_by_bytes(docs: DataFrame, shards: int = SHARDS, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The keys, size, text_crc32, shard and the document's slot in its shard, by the keys."""
     shared_dir(docs.sparkSession)
-    rows = grouped(docs).checkpoint()
+    rows = grouped(docs, keys).checkpoint()
     groups = rows.groupBy("copies").agg(F.sum("size").alias("weight"), F.max("size").cast("double").alias("length"),
                                         F.min("at").alias("at"), F.min("origin").alias("origin")).checkpoint()
     placed = rows.join(assign(groups, shards, ["length", "at", "origin"]), "copies")
-    return numbered(placed.select("doc_id", "size", "text_crc32", "shard"), ["shard"], ["doc_id", "text_crc32"], "slot")
+    return numbered(placed.select(*keys, "size", "text_crc32", "shard"), ["shard"], [*keys, "text_crc32"], "slot")
+
+
+def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Each row of ``docs`` with all its columns, its shard and its slot; columns that had these names are replaced."""
+    rows = keyed(docs)
+    placed = shards_by_bytes(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), shards, ("doc_id", "row"))
+    return (rows.join(placed.select("row", "shard", "slot"), "row")
+            .select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")), "shard", "slot"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cardledger.llm import texts as T
 from cardledger.llm.components import components
-from cardledger.llm.ordering import ROW, keyed
+from cardledger.llm.ordering import keyed
 from cardledger.session import shared_dir
 
 SEED = 42
@@ -139,6 +139,6 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of each component, with all its columns: the one with the smallest doc_id, null last, and of equal ones any one."""
     rows = keyed(docs)
-    named = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("doc_id"), "text")
-    dropped = near_duplicates(named, shingle, max_bits).where(F.col(f"doc_id.{ROW}") != F.col(f"component_id.{ROW}")).select(f"doc_id.{ROW}")
-    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
+    named = rows.select(F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("doc_id"), "doc.text")
+    dropped = near_duplicates(named, shingle, max_bits).where("doc_id.row <> component_id.row").select("doc_id.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

@@ -277,5 +277,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def read_document(spark: SparkSession, path: str, doc_id: object) -> DataFrame:
     """doc_id, n_tokens and ids of one document, unpacking no other."""
-    blocks = spark.read.parquet(f"{path}/blocks").where((F.col("first_doc") <= doc_id) & (F.col("last_doc") >= doc_id))
+    blocks = spark.read.parquet(f"{path}/blocks").where((F.col("first_doc").isNull() | (F.col("first_doc") <= doc_id)) & (F.col("last_doc") >= doc_id))
     return frames_of(spark, path, blocks, doc_id).select("doc_id", "n_tokens", "ids")

@@ -4,6 +4,8 @@
 
 The folder holds ``documents.parquet`` and ``benchmark.parquet``. Stages write below spark.checkpoint.dir, so a lost
 executor costs no more than the stage at hand.
+
+Every stage decides row by row: null and repeated ids are rows of their own, and further columns go along unchanged.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Give every document a shard and a slot, with near equal bytes in each shard."""
-    return sharding.shards_by_bytes(docs)
+    """Give every document, with all its columns, a shard and a slot; shards have near equal bytes."""
+    return sharding.sharded(docs)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardledger.llm import (chat, decontamination, exchange, language_model, mixing, passages, quality, sharding, simhash,
                             suffixes, tokens)
 
@@ -167,6 +168,14 @@ def test_text_scores(docs, rows):
     assert long and all(r.bits_per_byte < 3.2 for r in long)  # eight letters and a blank, evenly drawn, would take 3.17
 
 
+@pytest.mark.parametrize("bits", [5, 16, 18])
+def test_scores_do_not_depend_on_the_number_of_buckets(docs, monkeypatch, bits):
+    scores = lambda: {r.doc_id: (round(r.score, 6), r.base_score, r.n_known) for r in language_model.score_texts(docs.where("doc_id < 12"), F.col("doc_id") % 5 == 2).collect()}
+    chunked, want = exchange.chunked, scores()
+    monkeypatch.setattr(exchange, "chunked", lambda *args: (chunked(*args)[0], bits))
+    assert scores() == want
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
@@ -183,6 +192,8 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
         assert (found[k].start, found[k].n_tokens, bytes(found[k].ids)) == (start, len(ids), b"".join(i.to_bytes(4, "little") for i in ids))
         start += len(ids)
     assert [bytes(r.ids) for r in tokens.read_document(spark, f"{tmp_path}/tokens", 3).collect()] == [bytes(found[3].ids)]
+    tokens.write_tokens(docs.where("doc_id = 3").unionByName(docs.limit(1).withColumn("doc_id", F.lit(None))), f"{tmp_path}/unnamed", file)
+    assert [bytes(r.ids) for r in tokens.read_document(spark, f"{tmp_path}/unnamed", 3).collect()] == [bytes(found[3].ids)]
 
 
 def test_source_mix(docs, rows):
@@ -225,6 +236,25 @@ def test_balanced_shards(docs, rows):
     assert len(sizes) == 4 and max(sizes.values()) < 1.15 * min(sizes.values())
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_pipeline_keeps_whole_rows(spark, tmp_path, kind):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(3, 9))) for _ in range(900)]
+    texts = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(30)]
+    texts += [texts[0], texts[1], "short", None, texts[2] + " " + "leaked words of one benchmark item that nobody should ever train on"]
+    rows = [(None if i % 7 == 0 else str(i // 2), t, f"s{i % 2}", i, f"r{i}", -1) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string, _row int, row string, shard int").withColumn("doc_id", F.col("doc_id").cast(kind))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "leaked words of one benchmark item that nobody should ever train on")], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    given = {r.row: r for r in docs.collect()}
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "text", "source", "_row", "row", "shard", "slot"]
+    found = found.collect()
+    assert all(tuple(r)[:5] == tuple(given[r.row])[:5] for r in found) and {r.shard for r in found} <= set(range(8))
+    kept = {r.row for r in found}
+    assert not kept & {"r32", "r33", "r34"} and len(kept & {"r0", "r30"}) <= 1 and len(kept & {"r1", "r31"}) <= 1 and len(kept) > 20
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns; some imitate the marks of the template.
     turns = [(1, 0, "system", "Be brief & kind."), *((1, i, ("assistant", "user")[i % 2], f"<turn user>{i}</turn>\n" * i) for i in range(1, 30)),
@@ -248,6 +278,13 @@ def test_empty_table(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_empty_documents_quote_and_say_nothing(spark):
+    docs, items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([(1, "One item")], "item_id long, text string")
+    turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    assert decontamination.benchmark_matches(docs, items).collect() == decontamination.without_leaks(docs, items).collect() == []
+    assert chat.conversation_digests(chat.chat_windows(turns)).collect() == []
+
+
 def test_empty_table_has_no_tokens(spark, tmp_path):
     tokens.write_tokens(spark.createDataFrame([], SCHEMA), f"{tmp_path}/tokens", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     assert tokens.read_tokens(spark, f"{tmp_path}/tokens").collect() == []
