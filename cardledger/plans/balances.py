@@ -86,41 +86,51 @@ def person_exposure(spark: SparkSession, base: str) -> DataFrame:
 
 
 MOVES = ["id", "account_id", "transaction_type", "amount", "status", "created_at"]
-BALANCES = "account_id long, cutoff_date date, closing_balance decimal(12,2), current_balance decimal(22,2)"
+BALANCES = "account_id long, cutoff_date date, closing_balance decimal(12,2), has_statement boolean, current_balance decimal(22,2)"
 FILES = "path string, size long, modified timestamp, moves string"
+LOAD = "load"
 
 
 def refresh_snapshot(spark: SparkSession, base: str, root: str, now: str = SNAPSHOT_NOW) -> DataFrame:
     """Bring the credit snapshot under ``root`` up to date and publish it as a new version, which is returned.
 
-    Only ledger files that no version has taken in are read. Their rows go, once per id, to a narrow ledger stored by day, and
-    balances are calculated anew from there for the accounts that they name and those whose newest statement changed; all others
-    keep theirs. Should a file that was taken in have changed or gone, everything starts afresh. A version is written
+    Only ledger files that no version has taken in are read. Their rows go, once per id, to a narrow ledger stored by load and
+    day, and balances move on by the new loads; only accounts whose newest statement changed are calculated from their
+    statement on. Should a file that was taken in have changed or gone, everything starts afresh. A version is written
     completely and checked for a unique ``account_id`` before readers see it.
     """
     t, done = Tables(spark, base), storage.published_paths(spark, root)
     files = t.ledger_txns.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()
     taken = {tuple(r)[:3]: r.moves for r in spark.read.schema(FILES).parquet(f"{done[-1]}/files").collect()} if done else {}
-    known = spark.createDataFrame([], BALANCES)
     if taken and taken.keys() <= {tuple(f) for f in files}:
-        moves, known = next(iter(taken.values())), spark.read.schema(BALANCES).parquet(f"{done[-1]}/balances")
+        path, known = next(iter(taken.values())), spark.read.schema(BALANCES).parquet(f"{done[-1]}/balances")
+        loads = [r[0] for r in spark.read.schema(f"{LOAD} string").parquet(f"{done[-1]}/loads").collect()]
     else:
-        moves, taken = f"{root}/moves={uuid.uuid4().hex}", {}
-    cp = B.latest_statement(t.card_accounts, t.account_statements).distinct()
+        path, known, taken, loads = f"{root}/moves={uuid.uuid4().hex}", None, {}, []
     new = [f.file_path for f in files if tuple(f) not in taken]
-    kept = known.join(cp.select("account_id", "cutoff_date", "closing_balance"), ["account_id", "cutoff_date", "closing_balance"], "left_semi")
     if new:
         added = spark.read.schema(SCHEMAS["ledger_txns"]).parquet(*new).where(is_code("status", "ACT") & (F.col("amount") > 0)).select(*MOVES)
-        storage.append_by_day(spark, added.dropDuplicates(["id"]), moves)
-        kept = kept.join(added.select("account_id").distinct(), "account_id", "left_anti")
-    stale = cp.join(kept, "account_id", "left_anti")
-    needed = spark.read.parquet(moves).join(stale.select("account_id"), "account_id", "left_semi")
-    fresh = (B.movement_since(stale, daily_movement(B.rows_since_checkpoints(stale, needed), ids_unique=True))
-             .withColumn("current_balance", (F.col("closing_balance") + F.col("delta")).cast("decimal(22,2)")))
-    balances = kept.unionByName(fresh.select(*kept.columns))
+        storage.append_by_day(spark, added.dropDuplicates(["id"]).withColumn(LOAD, F.lit(f"load-{uuid.uuid4().hex}")), path, (LOAD,))
+    moves = spark.read.parquet(path)
+    # Loads of a refresh that stopped before its version are new too.
+    fresh = moves.where(~F.col(LOAD).isin(loads))
+
+    def moved(checkpoints: DataFrame, rows: DataFrame, start: str) -> DataFrame:
+        return (B.movement_since(checkpoints, daily_movement(rows, ids_unique=True))
+                .select(*cp.columns, (F.col(start) + F.col("delta")).cast("decimal(22,2)").alias("current_balance")))
+
+    cp = B.latest_statement(t.card_accounts, t.account_statements).distinct()
+    if known is None:
+        balances = moved(cp, B.rows_since_checkpoints(cp, moves), "closing_balance")
+    else:
+        same = known.join(cp, cp.columns, "left_semi")
+        changed = cp.join(same.select("account_id"), "account_id", "left_anti")
+        theirs = moves.join(changed.select("account_id"), "account_id", "left_semi")
+        balances = moved(same, fresh, "current_balance").unionByName(moved(changed, B.rows_since_checkpoints(changed, theirs), "closing_balance"))
     snapshot = in_report_types(B.balance_snapshot(t.card_accounts, balances.select("account_id", "current_balance"), ts_literal(now)))
-    storage.publish_tables(spark, {"balances": balances, "snapshot": snapshot, "files": spark.createDataFrame([(*f, moves) for f in files], FILES)},
-                           root, {"snapshot": "account_id"})
+    storage.publish_tables(spark, {
+        "balances": balances, "snapshot": snapshot, "files": spark.createDataFrame([(*f, path) for f in files], FILES),
+        "loads": moves.select(LOAD).distinct()}, root, {"snapshot": "account_id"})
     return spark.read.parquet(f"{storage.published_paths(spark, root)[-1]}/snapshot")
 
 

@@ -63,17 +63,18 @@ def append_once(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]
     return staged
 
 
-def append_by_day(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def append_by_day(spark: SparkSession, rows: DataFrame, path: str, within: tuple[str, ...] = ()) -> None:
     """Append rows, once per ``id``, to the table at ``path``, which is stored by :func:`movement_day` of ``created_at``.
 
-    Copies of an id share their time, so stored ids are looked up only in the days that the batch touches.
+    Copies of an id share their time, so stored ids are looked up only in the days that the batch touches. Days lie within
+    folders of the columns ``within``.
     """
     new = rows.withColumn(DAY, movement_day("created_at"))
     stored = read_or_none(spark, path, new.schema)
     if stored is not None:
         days = [r[0] for r in new.select(DAY).distinct().collect()]
         new = new.join(stored.where(F.col(DAY).isin(days)).select("id"), "id", "left_anti")
-    new.hint("rebalance", F.col(DAY)).write.partitionBy(DAY).mode("append").parquet(path)
+    new.hint("rebalance", F.col(DAY)).write.partitionBy(*within, DAY).mode("append").parquet(path)
 
 
 def _mark(spark: SparkSession, root: str, version: str, path: str, rows: int) -> None:

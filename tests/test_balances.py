@@ -82,7 +82,7 @@ def test_snapshot_takes_in_only_new_files(spark, data_root, tmp_path):
     for name in ("card_accounts", "account_statements"):
         shutil.copytree(f"{data_root}/odd/{name}.parquet", f"{base}/{name}.parquet") if os.path.isdir(f"{data_root}/odd/{name}.parquet") else (
             os.makedirs(base, exist_ok=True), shutil.copy(f"{data_root}/odd/{name}.parquet", base))
-    moved = lambda: {f.split("day=")[1] for f in spark.read.parquet(*glob.glob(f"{root}/moves=*")).inputFiles()}
+    moved = lambda: {f.split("load=")[1] for f in spark.read.parquet(*glob.glob(f"{root}/moves=*")).inputFiles()}
     for parts in (1, 2, 3):
         split_table(f"{data_root}/odd", "ledger_txns", base, 3, upto=parts)
         assert rows_of(P.refresh_snapshot(spark, base, root)) == rows_of(P.balance_snapshot(spark, base))
