@@ -36,8 +36,9 @@ def refund_outcomes(claims: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def reversal_rows(links: DataFrame) -> DataFrame:
-    """The ledger rows of posted refunds."""
+    """The ledger rows of posted refunds; their payload names the original, so that :func:`reversal_links` finds it."""
+    payload = F.to_json(F.struct(F.col("original_id").cast("string").alias("refund_of"), F.col("reason").alias("refund_reason")))
     known = {"transaction_type": F.lit("REV"), "status": F.lit("ACT"), "is_international": F.lit(False), "created_by": F.col("operator"),
-             "created_at": F.col("created_at"), **{c: F.col(c) for c in TAKEN_OVER}}
+             "created_at": F.col("created_at"), "raw_payload": payload, **{c: F.col(c) for c in TAKEN_OVER}}
     return links.select(F.col("reversal_id").alias("id"),
                         *[known.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in LEDGER_COLUMNS])

@@ -228,19 +228,23 @@ def reversal_links(ledger: DataFrame) -> DataFrame:
     """Pair each reversal with its original through the payload's ``original_rrn``.
 
     The original is the non-REV row whose payload ``rrn`` equals it; it is
-    NULL when none or several rows match. Flags compare card, amount and type.
+    NULL when none or several rows match. Refunds posted here name their original by id
+    (``refund_of``) instead. Flags compare card, amount and type.
     """
     rows = unique_rows(ledger, "card_id", "amount", "transaction_type", "raw_payload")
-    parsed = (with_payload(rows, "raw_payload", ["rrn", "original_rrn"])
-              .select("id", "card_id", "amount", code("transaction_type").alias("t"), "rrn", "original_rrn"))
-    revs = parsed.where((F.col("t") == "REV") & F.col("original_rrn").isNotNull())
-    originals = (parsed.where((F.col("t") != "REV") & F.col("rrn").isNotNull())
-                 .groupBy(F.col("rrn").alias("o_rrn"))
+    parsed = (with_payload(rows, "raw_payload", ["rrn", "original_rrn", "refund_of"])
+              .select("id", "card_id", "amount", code("transaction_type").alias("t"), "rrn", "original_rrn", "refund_of"))
+    named = F.coalesce(F.concat(F.lit("#"), F.col("refund_of")), F.concat(F.lit("="), F.col("original_rrn")))
+    revs = parsed.where(F.col("t") == "REV").withColumn("name", named).where(F.col("name").isNotNull())
+    refunded = revs.where("refund_of is not null").select(F.col("refund_of").try_cast("long").alias("id")).distinct()
+    candidates = parsed.where(F.col("t") != "REV")
+    originals = (candidates.where(F.col("rrn").isNotNull()).withColumn("o_name", F.concat(F.lit("="), F.col("rrn")))
+                 .unionByName(candidates.join(refunded, "id", "left_semi").withColumn("o_name", F.concat(F.lit("#"), F.col("id").cast("string"))))
+                 .groupBy("o_name")
                  .agg(F.count("*").alias("n"),
                       F.max(F.struct("id", "card_id", "amount", "t")).alias("o")))
-    named = revs.groupBy("original_rrn").agg(F.count("*").alias("times"))
-    j = (revs.join(originals, F.col("original_rrn") == F.col("o_rrn"), "left")
-         .join(named, "original_rrn"))
+    times = revs.groupBy("name").agg(F.count("*").alias("times"))
+    j = revs.join(originals, F.col("name") == F.col("o_name"), "left").join(times, "name")
     single = F.col("n") == 1
     return j.select(
         F.col("id").alias("reversal_id"),
@@ -251,6 +255,18 @@ def reversal_links(ledger: DataFrame) -> DataFrame:
         (F.col("times") > 1).alias("twice"))
 
 
+def reversal_register(ledger: DataFrame) -> DataFrame:
+    """One row per reversed ledger row with its earliest reversal: when, by whom, both amounts, and the reason of a refund."""
+    pairs = reversal_links(ledger).where(F.col("original_id").isNotNull()).select("reversal_id", "original_id")
+    rows = unique_rows(ledger, "amount", "created_at", "created_by", "raw_payload")
+    made = with_payload(rows.join(pairs.select(F.col("reversal_id").alias("id")), "id", "left_semi"), "raw_payload", ["refund_reason"])
+    first = (pairs.join(made, F.col("id") == F.col("reversal_id"))
+             .groupBy("original_id").agg(F.min(F.struct("created_at", "reversal_id", "amount", "created_by", "refund_reason")).alias("r")))
+    return (first.join(rows.select(F.col("id").alias("original_id"), F.col("amount").alias("original_amount")), "original_id")
+            .select("original_id", "r.reversal_id", F.col("r.created_at").alias("reversed_at"), "original_amount", F.col("r.amount").alias("reversed_amount"),
+                    F.col("r.created_by").alias("reversed_by"), F.col("r.refund_reason").alias("reason")))
+
+
 DUPLICATE_KEYS = ["card_id", "amount", "merchant_name", "authorization_code"]
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import refunds as R
+from ..operators import reports
 from ..session import job_dir, run_dir
 from ..sources import storage
-from ..sources.tables import Tables
+from ..sources.tables import SCHEMAS, Tables
 
 
 def post_refunds(spark: SparkSession, base: str, target: str) -> DataFrame:
@@ -40,3 +41,16 @@ def post_refunds(spark: SparkSession, base: str, target: str) -> DataFrame:
 def dispute_refunds(spark: SparkSession, base: str) -> DataFrame:
     """Refunds granted on disputes, posted as reversals; each original is reversed at most once."""
     return post_refunds(spark, base, job_dir(spark, "refunds", base))
+
+
+def register_reversals(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Post granted refunds below ``target`` and publish the register of all reversed postings there, which is returned."""
+    post_refunds(spark, base, target)
+    ledger = Tables(spark, base).ledger_txns.unionByName(spark.read.schema(SCHEMAS["ledger_txns"]).parquet(f"{target}/ledger_txns"))
+    storage.publish_tables(spark, {"reversal_register": reports.reversal_register(ledger)}, f"{target}/register", {"reversal_register": "original_id"})
+    return spark.read.parquet(f"{storage.published_paths(spark, f'{target}/register')[-1]}/reversal_register")
+
+
+def reversal_register(spark: SparkSession, base: str) -> DataFrame:
+    """Every reversed posting with its reversal, from processor reversals and granted refunds alike."""
+    return register_reversals(spark, base, job_dir(spark, "refunds", base))

@@ -12,9 +12,10 @@ from cardledger.plans import balances as PB
 from cardledger.plans import disputes, month_end
 from cardledger.plans import reports as PR
 from cardledger.plans import statements as PS
+from cardledger.sources.tables import SCHEMAS, Tables
 
 from .brute import _rows, _sign, in_order
-from .conftest import duck, rows_of
+from .conftest import _norm, duck, rows_of
 
 FOLDERS = ["sf0.01", "odd"]
 LEDGER = "SELECT DISTINCT ON (id) * FROM ledger_txns"
@@ -136,6 +137,35 @@ def test_refunds_post_once(spark, data_root, folder, tmp_path):
     assert len(posted) == len({r.id for r in posted}) == len(taken) and not {r.id for r in posted} & ledger.keys()
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_register_holds_reversals_and_refunds(spark, data_root, folder, tmp_path):
+    base, target = f"{data_root}/{folder}", f"{tmp_path}/refunds"
+    register = rows_of(disputes.register_reversals(spark, base, target))
+    t = Tables(spark, base)
+    ledger, claims = {r.id: r for r in t.ledger_txns.collect()}, {c.id: c for c in t.dispute_claims.collect()}
+    want = {}
+    for r in PR.reversal_links(spark, base).where("original_id is not null").collect():
+        made, was = ledger[r.reversal_id], ledger[r.original_id]
+        entry = (made.created_at, made.id, was.amount, made.amount, made.created_by, None)
+        want[was.id] = min(want.get(was.id, entry), entry, key=lambda e: e[:2])
+    refunds = [r for r in disputes.post_refunds(spark, base, target).collect() if r.outcome == "POSTED"]
+    for r in refunds:
+        assert r.original_id not in want
+        claim = claims[r.claim_id]
+        want[r.original_id] = (claim.resolved_at, r.reversal_id, r.amount, r.amount, claim.resolved_by, claim.reason)
+    assert register == sorted(((k, i, at, *(_norm(x) for x in rest)) for k, (at, i, *rest) in want.items()), key=repr)
+    assert refunds and rows_of(disputes.register_reversals(spark, base, target)) == register
+
+    # Once the refunds stand in the stored ledger, a job that knows nothing of them gives the same register and posts nothing.
+    later = tmp_path / "later"
+    later.mkdir()
+    (later / "dispute_claims.parquet").symlink_to(f"{base}/dispute_claims.parquet")
+    posted = spark.read.schema(SCHEMAS["ledger_txns"]).parquet(f"{target}/ledger_txns")
+    t.ledger_txns.unionByName(posted).write.parquet(f"{later}/ledger_txns.parquet")
+    assert rows_of(disputes.register_reversals(spark, str(later), f"{tmp_path}/again")) == register
+    assert spark.read.parquet(f"{tmp_path}/again/ledger_txns").isEmpty()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_bin_usage(spark, data_root, folder):
     base, con = f"{data_root}/{folder}", duck(f"{data_root}/{folder}")
