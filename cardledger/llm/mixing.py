@@ -1,9 +1,10 @@
 """Mixing sources to target weights by entropy balancing.
 
 Each document may be taken up to twice. Its expected number of copies is a fair double coin tilted
-exponentially, ``2 / (1 + exp(-(a + b * size)))``, with one pair (a, b) per source. The pairs solve a convex
-dual problem by Newton steps over sums of the whole table, so that each source's expected words equal its
-target while the mean length of its documents stays. Documents of equal size in one source share a rate, so
+exponentially by its size, ``2 / (1 + exp(-tilt * size))``: of all rates that meet the target these stay closest to
+taking every document once. A source that must grow thus takes more of its long documents, one that must shrink more
+of its short ones. The tilts, one per source, solve a convex dual problem by Newton steps over sums of the whole table,
+so that each source's expected words equal its target. Documents of equal size in one source share a rate, so
 the steps run over counts per source and size, however many rows a source has. The expected copies are then
 rounded so that each source comes within its shortest fitting document of its target.
 
@@ -25,7 +26,8 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST = 2
 STEPS = 60
-NEAR = 1e-9
+#: Steps end when every source is this close to its target, as a share of its words.
+NEAR = 1e-6
 SETTLE_ROUNDS = 6
 
 
@@ -57,25 +59,21 @@ def solve(classes: DataFrame) -> DataFrame:
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = classes.withColumns({"x": x, "ratio": ratio})
     free = (F.col("ratio") > 0) & (F.col("ratio") < MOST)
-    tilts = rows.where(free).select("source").distinct().select("source", F.lit(0.0).alias("a"), F.lit(0.0).alias("b")).checkpoint()
+    tilts = rows.where(free).select("source").distinct().select("source", F.lit(0.0).alias("tilt")).checkpoint()
     joined = lambda left, right, how: left.join(right.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), how).drop("_s")
-    p = 1 / (1 + F.exp(-(F.col("a") + F.col("b") * F.col("x"))))
+    p = 1 / (1 + F.exp(-F.col("tilt") * F.col("x")))
+    # The words taken rise with the tilt, ever more slowly the further it is from 0, so steps from 0 never go too far.
     for _ in range(STEPS):
-        n = F.col("n") / F.col("source_docs")
+        words = F.col("n") / F.col("source_docs") * F.col("x")
         sums = joined(rows.where(free), tilts, "inner").withColumn("p", p).groupBy("source").agg(
-            F.first("a").alias("a"), F.first("b").alias("b"),
-            F.sum(n * (MOST * F.col("p") - F.col("ratio"))).alias("g0"), F.sum(n * F.col("x") * (MOST * F.col("p") - F.col("ratio"))).alias("g1"),
-            *(F.sum(n * MOST * F.col("p") * (1 - F.col("p")) * F.pow("x", F.lit(k))).alias(f"h{k}") for k in range(3)))
-        det = F.col("h0") * F.col("h2") - F.col("h1") * F.col("h1")
-        one_size = det <= 1e-12 * F.col("h0") * F.col("h2")
-        tilts = sums.select("source", F.greatest(F.abs("g0"), F.abs("g1")).alias("off"),
-                            (F.col("a") - F.when(one_size, F.col("g0") / F.col("h0")).otherwise((F.col("h2") * F.col("g0") - F.col("h1") * F.col("g1")) / det)).alias("a"),
-                            (F.col("b") - F.when(one_size, 0.0).otherwise((F.col("h0") * F.col("g1") - F.col("h1") * F.col("g0")) / det)).alias("b")).checkpoint()
+            F.first("tilt").alias("tilt"), F.sum(words * (F.col("ratio") - MOST * F.col("p"))).alias("missing"),
+            F.sum(words * F.col("x") * MOST * F.col("p") * (1 - F.col("p"))).alias("slope"))
+        tilts = sums.select("source", F.abs("missing").alias("off"), (F.col("tilt") + F.col("missing") / F.col("slope")).alias("tilt")).checkpoint()
         if tilts.where(F.col("off") > NEAR).isEmpty():
             break
         tilts = tilts.drop("off")
-    return joined(rows, tilts.select("source", "a", "b"), "left").withColumn(
-        "rate", F.when(F.col("a").isNotNull(), MOST * p).when(F.col("ratio") >= MOST, float(MOST)).otherwise(0.0)).drop("a", "b", "x", "ratio")
+    return joined(rows, tilts.select("source", "tilt"), "left").withColumn(
+        "rate", F.when(F.col("tilt").isNotNull(), MOST * p).when(F.col("ratio") >= MOST, float(MOST)).otherwise(0.0)).drop("tilt", "x", "ratio")
 
 
 def round_copies(classes: DataFrame) -> DataFrame:

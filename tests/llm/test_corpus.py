@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -212,6 +213,21 @@ def test_source_mix(docs, rows):
     assert mixing.mixed(docs).count() == sum(r.copies for r in taken)
 
 
+def test_rates_are_tilted_by_size_and_meet_the_targets(spark):
+    rng = random.Random(4)
+    docs = [(i, " ".join("w" * rng.choice([1, 5, 30, 200])), s) for i, s in enumerate(["a"] * 80 + ["b"] * 200 + [None] * 90)]
+    classes = spark.createDataFrame(docs, "doc_id long, text string, source string").groupBy("source", mixing.word_count().alias("size")).agg(F.count("*").alias("n"))
+    targets = mixing.source_targets(classes, mixing.WEIGHTS, mixing.SHARE).withColumnRenamed("source", "_s")
+    solved = mixing.solve(classes.join(targets, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")).collect()
+    for source in ("a", "b", None):
+        own = sorted((r["size"], r.rate, r.n, r.target, r.source_size) for r in solved if r.source == source)
+        assert sum(size * rate * n for size, rate, n, *_ in own) == pytest.approx(own[0][3], rel=1e-4)
+        # log(rate / (2 - rate)) is the tilt times the size.
+        tilts = [math.log(rate / (2 - rate)) / size for size, rate, *_ in own if rate < 2]
+        assert tilts == pytest.approx([tilts[0]] * len(tilts), abs=1e-9) if tilts else own[0][3] == 2 * own[0][4]
+    assert len({round(r.rate, 6) for r in solved}) > 4
+
+
 @pytest.mark.parametrize("doc_id", [None, 7])
 def test_mix_takes_rows_that_share_a_doc_id(spark, doc_id):
     rows = [(doc_id, " ".join([f"w{i}"] * (i % 5 + 1)), f"s{i % 3}") for i in range(60)]
