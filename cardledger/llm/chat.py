@@ -2,11 +2,12 @@
 
 A turn is written ``<turn role>text</turn>`` and a line break. ``&``, ``<`` and ``>`` inside roles and texts are
 written as entities, so no text can imitate a mark and every text can be read back. Prefix sums of the
-turns' tokens (a quarter of their characters, rounded up) put each turn into the window in whose span it
-begins: a window holds ``budget`` tokens of its own turns and at most the rest of its last one. Turns are
-never cut. Every window also starts with the conversation's system turn, if it opens with one, and with the
-last ``history`` turns before it. Such repeated turns count in ``repeated`` and are masked; ``loss`` has the
-start and length, in characters, of every assistant text that is trained on, each exactly once.
+turns' tokens (a quarter of their characters, rounded up, and one) tell what any span of turns takes. A window
+starts with the conversation's system turn, if it opens with one, and the last ``history`` turns before it, or as
+many as leave room for its first own turn; then it takes whole turns as long as all of this fits ``budget``
+tokens. Only a turn that does not fit beside the system turn goes beyond. Repeated turns count in ``repeated`` and
+are masked; ``loss`` has the start and length, in characters, of every assistant text that is trained on, each
+exactly once.
 
 Turns sort by turn number (null first), then role and text; rows that repeat each count as a turn. A null
 role or text is written as empty. An empty table gives an empty result; other columns play no part.
@@ -35,22 +36,43 @@ def unescaped(text: Column) -> Column:
     return text
 
 
+def window_starts(budget: int, history: int) -> Column:
+    """(start, history) of each window: its first own turn and how many turns before it are repeated.
+
+    ``uptos`` has the tokens up to and including each turn, ``opening`` whether the first is a system turn.
+    """
+    upto = lambda k: F.when(k > 0, F.element_at("uptos", F.greatest(k, F.lit(1)))).otherwise(0)
+    opened = F.col("opening").cast("int")
+
+    def step(now: Column, turn: Column) -> Column:
+        repeated = lambda n: upto(opened) + upto(turn - 1) - upto(F.greatest(turn - 1 - n, opened))
+        fits = [F.when(repeated(n) + upto(turn) - upto(turn - 1) <= budget, n) for n in range(history, 0, -1)]
+        kept = F.coalesce(*fits, F.lit(0))
+        begun = F.struct((upto(turn - 1) - repeated(kept)).cast("long").alias("before"),
+                         F.concat(now["starts"], F.array(F.struct(turn.alias("start"), kept.alias("history")))).alias("starts"))
+        return F.when((turn > 1) & (upto(turn) - now["before"] > budget), begun).otherwise(now)
+
+    first = F.struct(F.lit(0).cast("long").alias("before"), F.array(F.struct(F.lit(1).alias("start"), F.lit(0).alias("history"))).alias("starts"))
+    return F.aggregate(F.sequence(F.lit(1), F.size("uptos")), first, step, lambda end: end["starts"])
+
+
 def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """(conv_id, window, repeated, text, loss) from ``turns(conv_id, turn, role, text)``."""
     talk = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    tokens = F.ceil(F.length("text") / 4) + 1
+    tokens = (F.ceil(F.length("text") / 4) + 1).cast("long")
     rows = rows.withColumn("place", F.row_number().over(talk)).withColumn("upto", F.sum(tokens).over(talk.rowsBetween(Window.unboundedPreceding, 0)))
-    rows = rows.select("conv_id", "place", "role", "text", F.floor((F.col("upto") - tokens) / budget).alias("span"))
-    # Spans in which no turn begins leave no window.
-    rows = rows.withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("span")))
-    in_window, whole = Window.partitionBy("conv_id", "window"), Window.partitionBy("conv_id")
-    rows = rows.withColumns({"left": F.max("place").over(in_window) - F.col("place"), "windows": F.max("window").over(whole)})
     opening = (F.col("place") == 1) & (F.col("role") == "system")
-    last = F.when(opening, F.col("windows")).when(F.col("left") < history, F.least("windows", F.col("window") + 1)).otherwise(F.col("window"))
-    rows = rows.select("*", F.explode(F.sequence("window", last)).alias("shown"))
+    talks = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("upto")).alias("uptos"), F.max(opening).alias("opening"))
+    talks = talks.select(F.col("conv_id").alias("_c"), "opening", window_starts(budget, history).alias("starts"))
+    rows = rows.join(talks, F.col("conv_id").eqNullSafe(F.col("_c")))
+    place, starts = F.col("place"), F.col("starts")
+    # The windows that show a turn: its own, and those that repeat it.
+    shown = F.transform(starts, lambda w, i: F.struct((i + 1).alias("window"), (place < w["start"]).alias("again"), (
+        (place >= w["start"] - w["history"]) & (place < F.coalesce(F.get(starts, i + 1)["start"], place + 1)) | (place == 1) & F.col("opening")).alias("shows")))
+    rows = rows.select("conv_id", "place", "role", "text", F.explode(F.filter(shown, lambda w: w["shows"])).alias("w"))
     head = F.concat(F.lit("<turn "), escaped(F.col("role")), F.lit(">"))
-    rows = rows.select("conv_id", F.col("shown").alias("window"), "place", (F.col("shown") > F.col("window")).alias("again"),
+    rows = rows.select("conv_id", "w.window", "place", "w.again",
                        (F.col("role") == TRAINED).alias("trained"), head.alias("head"), escaped(F.col("text")).alias("body"))
     rows = rows.withColumn("piece", F.concat("head", "body", F.lit("</turn>\n")))
     order = Window.partitionBy("conv_id", "window").orderBy("place")

@@ -287,6 +287,28 @@ def test_chat_windows_read_back(spark):
         assert (found[k].loss_chars, found[k].loss_sha256) == (len(loss), digest(loss))
 
 
+@pytest.mark.parametrize("history", [0, 3])
+def test_chat_windows_keep_to_the_budget(spark, history):
+    rng, budget = random.Random(6), 100
+    # Made-up turns of very different length; conversation 2 opens with a system turn, and one turn of each is too long for any window.
+    turns = [(c, i, "system" if c == 2 and i == 0 else rng.choice(["user", "assistant"]), "x" * (500 if i == 30 else rng.choice([0, 8, 60, 150, 340])))
+             for c in (1, 2) for i in range(60)]
+    turns = [(c, i, role, text[:40] if i == 0 else text) for c, i, role, text in turns]
+    size = lambda text: -(-len(text) // 4) + 1
+    seen = {1: 0, 2: 0}
+    for w in chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), budget, history).orderBy("conv_id", "window").collect():
+        own, shown = [t for t in turns if t[0] == w.conv_id], re.findall("<turn ([a-z]*)>(x*)</turn>\n", w.text)
+        new, start = shown[w.repeated:], seen[w.conv_id]
+        system = [own[0][2:]] if w.conv_id == 2 and start else []
+        kept = w.repeated - len(system)
+        assert shown == [*system, *(t[2:] for t in own[start - kept:start + len(new)])] and kept <= history
+        assert sum(size(text) for _, text in shown) <= budget or len(new) == 1 and kept == 0
+        seen[w.conv_id] += len(new)
+        if start + len(new) < 60:  # the next turn did not fit
+            assert sum(size(text) for _, text in shown) + size(own[start + len(new)][3]) > budget
+    assert seen == {1: 60, 2: 60}
+
+
 @pytest.mark.parametrize("job", [quality.repetition_coverage, quality.keep_clean, simhash.near_duplicates, simhash.one_of_each, passages.without_repeats,
                                  suffixes.without_repeats, mixing.copies_taken, mixing.mixed, sharding.shards_by_bytes,
                                  lambda d: language_model.score_texts(d, F.lit(False))])
