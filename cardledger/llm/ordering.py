@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,3 +49,13 @@ def keyed(df: DataFrame) -> DataFrame:
     path = run_dir(df.sparkSession, "rows")
     rows.write.parquet(path)
     return df.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def placed(df: DataFrame) -> DataFrame:
+    """(row, doc) like ``keyed``, but without a copy: for a table read from Parquet files, where a row is known by its file and
+    its place in it. A DataFrame that is not such a table is stored first."""
+    try:
+        return df.select(F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")).alias("row"), F.struct(
+            *(F.col(f"`{c}`") for c in df.columns)).alias("doc"))
+    except AnalysisException:
+        return keyed(df)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.ordering import keyed, numbered, running_totals
+from cardledger.llm.ordering import numbered, placed, running_totals
 from cardledger.session import shared_dir
 
 SHARDS = 8
@@ -93,13 +93,13 @@ def shards_by_bytes(docs: DataFrame, shards: int = SHARDS, keys: tuple[str, ...]
     rows = grouped(docs, keys).checkpoint()
     groups = rows.groupBy("copies").agg(F.sum("size").alias("weight"), F.max("size").cast("double").alias("length"),
                                         F.min("at").alias("at"), F.min("origin").alias("origin")).checkpoint()
-    placed = rows.join(assign(groups, shards, ["length", "at", "origin"]), "copies")
-    return numbered(placed.select(*keys, "size", "text_crc32", "shard"), ["shard"], [*keys, "text_crc32"], "slot")
+    homes = rows.join(assign(groups, shards, ["length", "at", "origin"]), "copies")
+    return numbered(homes.select(*keys, "size", "text_crc32", "shard"), ["shard"], [*keys, "text_crc32"], "slot")
 
 
 def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Each row of ``docs`` with all its columns, its shard and its slot; columns that had these names are replaced."""
-    rows = keyed(docs)
-    placed = shards_by_bytes(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), shards, ("doc_id", "row"))
-    return (rows.join(placed.select("row", "shard", "slot"), "row")
+    rows = placed(docs)
+    homes = shards_by_bytes(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), shards, ("doc_id", "row"))
+    return (rows.join(homes.select("row", "shard", "slot"), "row")
             .select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")), "shard", "slot"))

@@ -271,6 +271,20 @@ def test_pipeline_keeps_whole_rows(spark, tmp_path, kind):
     assert not kept & {"r32", "r33", "r34"} and len(kept & {"r0", "r30"}) <= 1 and len(kept & {"r1", "r31"}) <= 1 and len(kept) > 20
 
 
+def test_sharded_rows_are_the_same_from_files_and_from_memory(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/docs")
+    stored, given = spark.read.parquet(f"{tmp_path}/docs"), collections.Counter(docs.select("doc_id", "text", "source", "chunk").collect())
+    for table in (docs, stored, stored.unionByName(stored), stored.groupBy(*docs.columns).agg(F.count("*").alias("n"))):
+        found = sharding.sharded(table, 4)
+        rows = found.collect()
+        times = 2 if len(rows) > len(given) else 1
+        assert collections.Counter(tuple(r[c] for c in ("doc_id", "text", "source", "chunk")) for r in rows) == {tuple(k): times for k in given}
+        slots = collections.defaultdict(list)
+        for r in rows:
+            slots[r.shard].append(r.slot)
+        assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns; some imitate the marks of the template.
     turns = [(1, 0, "system", "Be brief & kind."), *((1, i, ("assistant", "user")[i % 2], f"<turn user>{i}</turn>\n" * i) for i in range(1, 30)),
