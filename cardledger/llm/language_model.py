@@ -61,7 +61,7 @@ def sequences(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[place], offsets
 
 
-def different(values: np.ndarray) -> np.ndarray:
+def sorted_set(values: np.ndarray) -> np.ndarray:
     """The sorted different values; sorting whole numbers is several times as fast as ``np.unique``."""
     values = np.sort(values)
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
@@ -259,7 +259,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, answers = X.in_order(table), answers.sort_by("bucket")
         parts = [x[1:] for x in parts_of(table)]
-        keys = different(np.concatenate([different(own) for own, *_ in parts]))
+        keys = sorted_set(np.concatenate([sorted_set(own) for own, *_ in parts]))
         logs = np.concatenate([X.spread_out(x) for x in answers["logs"].to_pylist()]) / -FRACTION
         counts = np.concatenate([X.spread_out(x).astype(np.int64) for x in answers["word_counts"].to_pylist()])
         found = list(scores_of(parts, keys, logs))
