@@ -108,6 +108,13 @@ def test_links_find_every_close_pair(spark):
     assert found == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 2}
 
 
+def test_links_are_found_without_sending_copies_to_every_task(spark):
+    found = simhash.links(spark.range(50).select(F.xxhash64("id").alias("fingerprint")).distinct())
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("size", [7, 35])
 def test_repeated_passages(docs, rows, size):
     found = by_id(passages.without_repeats(docs, size))
