@@ -1,9 +1,14 @@
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 
+from cardledger.operators import reports
 from cardledger.plans import authorize as PA
 from cardledger.plans import balances as PB
 from cardledger.plans import history as PH
 from cardledger.plans import reports as PR
+from cardledger.sources.tables import SCHEMAS
 
 from .conftest import rows_of
 
@@ -47,3 +52,12 @@ def test_plans_have_no_pairs_and_python_only_where_ordered(spark, data_root, job
     for line in plan.splitlines():
         if "Window [" in line:
             assert "], [], [" not in line, line
+
+
+def test_reversals_are_paired_without_parsing_payloads_again(spark):
+    row = lambda i, kind, payload: (i, 1, 1, kind, "POS", Decimal(5), "USD", "ACT", *[None] * 7, False, payload, "op", datetime(2025, 1, i))
+    # References made up for the test.
+    ledger = spark.createDataFrame([row(1, "PUR", '{"rrn":"7"}'), row(2, "REV", '{"original_rrn":"7"}'), row(2, "REV", '{"original_rrn":"7"}')], SCHEMAS["ledger_txns"])
+    links = reports.reversal_links(ledger)
+    assert [(r.reversal_id, r.original_id, r.twice) for r in links.collect()] == [(2, 1, False)]
+    assert "raw_payload" not in links._jdf.queryExecution().optimizedPlan().toString()
