@@ -232,11 +232,15 @@ def conform_ledger(raw: DataFrame) -> DataFrame:
 
 
 def ledger_failures(conformed: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Conformed ledger rows with ``failed``: the array of rules each row breaks (empty when valid)."""
+    """Conformed ledger rows with ``failed``: the array of rules each row breaks (empty when valid).
+
+    References are looked up once per pair of card and account, so whole rows are shuffled once for both.
+    """
     card_ids = cards.select(F.col("id").alias("_card")).distinct()
     account_ids = accounts.select(F.col("id").alias("_acct")).distinct()
-    j = (conformed.join(card_ids, F.col("card_id") == F.col("_card"), "left")
-         .join(account_ids, F.col("account_id") == F.col("_acct"), "left"))
+    pairs = (conformed.select(F.col("card_id").alias("_of_card"), F.col("account_id").alias("_of_acct")).distinct()
+             .join(card_ids, F.col("_of_card") == F.col("_card"), "left").join(account_ids, F.col("_of_acct") == F.col("_acct"), "left"))
+    j = conformed.join(pairs, F.col("card_id").eqNullSafe(F.col("_of_card")) & F.col("account_id").eqNullSafe(F.col("_of_acct")), "left")
     checks = [f"not_null:{c}" for c in NOT_NULL["ledger_txns"]]
     conds = [F.col(c).isNull() for c in NOT_NULL["ledger_txns"]]
     checks.append("amount")
@@ -258,13 +262,13 @@ def ledger_failures(conformed: DataFrame, cards: DataFrame, accounts: DataFrame)
     return j.select(*LEDGER_NAMES, failed.alias("failed"))
 
 
-def accepted_ledger(checked: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
-    """Valid rows once per id, minus ids already stored."""
+def accepted_ledger(checked: DataFrame, stored_ids: DataFrame | None = None, ids_unique: bool = False) -> DataFrame:
+    """Valid rows once per id, minus ids already stored. ``ids_unique`` declares that no id repeats, which saves a shuffle."""
     ok = checked.where(F.size("failed") == 0).select(*LEDGER_NAMES)
     if stored_ids is not None:
         ok = ok.join(stored_ids.select(F.col("id").alias("_sid")).distinct(), F.col("id") == F.col("_sid"),
                      "left_anti")
-    return ok.dropDuplicates(["id"])
+    return ok if ids_unique else ok.dropDuplicates(["id"])
 
 
 def quarantined_ledger(checked: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:

@@ -57,7 +57,7 @@ def ingest_ledger_batch(spark: SparkSession, tables: Tables, batch: DataFrame, l
     are split from the staged rows. Running the same batch again appends
     nothing to either table.
     """
-    checked = I.ledger_failures(I.conform_ledger(batch.dropDuplicates(["id"])), tables.payment_cards,
+    checked = I.ledger_failures(I.conform_ledger(batch).dropDuplicates(["id"]), tables.payment_cards,
                                 tables.card_accounts)
     staged_path = run_dir(spark, "ledger-checked")
     checked.write.parquet(staged_path)
@@ -66,7 +66,7 @@ def ingest_ledger_batch(spark: SparkSession, tables: Tables, batch: DataFrame, l
     storage.append_once(spark, I.quarantined_ledger(staged, stored_ids).withColumn("failed",
                                                                                    F.array_join("failed", ";")),
                         quarantine_path, ["id", "failed"])
-    storage.append_by_day(spark, I.accepted_ledger(staged, stored_ids), ledger_path)
+    storage.append_by_day(spark, I.accepted_ledger(staged, stored_ids, ids_unique=True), ledger_path)
 
 
 def ledger_ingest(spark: SparkSession, base: str) -> DataFrame:
