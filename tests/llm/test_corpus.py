@@ -115,6 +115,13 @@ def test_links_are_found_without_sending_copies_to_every_task(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_copies_are_dropped_without_sending_tables_to_every_task(spark):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "one two three four"), (3, "something else altogether here")], "doc_id long, text string")
+    kept = simhash.one_of_each(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("size", [7, 35])
 def test_repeated_passages(docs, rows, size):
     found = by_id(passages.without_repeats(docs, size))
