@@ -40,6 +40,7 @@ def test_change_merge_publishes_everything_once(spark, data_root, tmp_path):
 def test_feed_merged_in_parts_equals_one_merge(spark, data_root, tmp_path):
     base, feed = str(tmp_path / "base"), f"{data_root}/odd/entity_changes.parquet"
     shutil.copytree(f"{data_root}/odd", base)
+    os.chmod(base, 0o755)  # the copy of a read-only folder is read-only too
     changes, parts = pq.read_table(feed), 3
     for i in range(parts):
         # Each part brings the feed so far again, and the tables are written whole once in between.
