@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import code, is_code, signed_amount
 from ..functions.money import MONEY, WIDE_MONEY, usage_percent
 from ..functions.timing import midnight
+from ..session import run_dir
 from .history import ACCOUNT, CARD, Entity
 from .ledger import daily_movement, unique_rows
 from .ordering import in_order
@@ -82,6 +83,13 @@ def _first_midnight(at: str) -> Column:
     return F.to_date(F.col(at) + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 1 MICROSECOND"))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once to the shared folder. Each ordering reads its rows twice, so a chain of them doubles the plan at every step."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def exposure_by_day(ledger: DataFrame, statements: DataFrame, after: DataFrame, history: DataFrame) -> DataFrame:
     """The credit portfolio at the midnight that ends each day of the ledger, per currency.
 
@@ -105,6 +113,7 @@ def exposure_by_day(ledger: DataFrame, statements: DataFrame, after: DataFrame,
               & (F.col("died").isNull() | (F.col("since") < F.col("died"))))
     versions = images.select("account_id", _first_midnight("since").alias("at"), F.lit(2).alias("kind"), F.col("rank").alias("id"), F.struct(
         "since", "rank", F.coalesce(counts, F.lit(False)).alias("counts"), "credit_limit", F.upper(F.trim("currency")).alias("currency")).alias("version"))
+    versions = _stored(versions, "account-versions")
 
     moves = daily_movement(ledger).select("account_id", F.date_add("day", 1).alias("at"), F.lit(0).alias("kind"), F.lit(0).alias("id"), "net")
     closings = statements.select("account_id", F.col("cutoff_date").alias("at"), F.lit(1).alias("kind"), "id", "closing_balance")
@@ -112,7 +121,7 @@ def exposure_by_day(ledger: DataFrame, statements: DataFrame, after: DataFrame,
     order = (["account_id"], "month", ["at", "kind", "id"])
     events = in_order(events.withColumn("month", F.trunc("at", "month")), *order, totals=["net"], highest=["version"]).withColumn(
         "base", F.when(F.col("kind") == 1, F.struct("at", "id", (F.col("closing_balance") - F.col("through_net")).alias("start"))))
-    events = in_order(events.drop("rank", "version"), *order, highest=["base"])
+    events = _stored(in_order(events.drop("rank", "version"), *order, highest=["base"]), "account-balances")
     balance = (F.coalesce("top_base.start", F.lit(0)) + F.col("through_net")).cast(WIDE_MONEY)
     events = events.withColumn("balance", balance).withColumn("usage", usage_percent("balance", F.col("top_version.credit_limit")))
     counted = F.when(F.col("top_version.counts"), F.struct(
@@ -125,6 +134,7 @@ def exposure_by_day(ledger: DataFrame, statements: DataFrame, after: DataFrame,
     steps = F.explode(F.array(F.struct("now", F.lit(1).alias("sign")), F.struct(F.col("prev_now").alias("now"), F.lit(-1).alias("sign")))).alias("s")
     steps = (events.select("at", steps).where("s.now is not null").groupBy("at", "s.now.currency")
              .agg(*(F.sum(F.col(f"s.now.{c}") * F.col("s.sign")).alias(c) for c in sums)))
+    steps = _stored(steps, "exposure-steps")
     first_day, last_day = (ledger.select(F.to_date(f("created_at"))).scalar() for f in (F.min, F.max))
     calendar = (steps.select("currency").distinct().select("currency", F.explode(F.sequence(first_day, last_day)).alias("day"))
                 .withColumn("at", F.date_add("day", 1)))
