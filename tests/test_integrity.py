@@ -45,11 +45,11 @@ def test_bad_json_matches_python_parser(spark, data_root, folder):
 def test_json_validity_edges(spark):
     from cardledger.functions.payload import with_payload
     # Made-up payload texts for the test, some deliberately malformed.
-    texts = ['{"a":"1","a":"2"}', '{"a":"1"},"b":"2"}', '{"a":"1"} x', "[1,2]", "", "{'a':'1'}", '{"a":"3"}']
+    texts = ['{"a":"1","a":"2"}', '{"a":"1"},"b":"2"}', '{"a":"1"} x', "[1,2]", "", "{'a':'1'}", '{"a":"3"}', '{"a":"1"},{"a":"2"}', '{"b":"\\q","a":"1"}']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [(r.valid_json, r.a) for r in with_payload(df, "t", ["a"]).select("valid_json", "a").collect()]
     assert got == [(True, "2"), (False, None), (False, None), (True, None), (False, None), (False, None),
-                   (True, "3")]
+                   (True, "3"), (False, None), (False, None)]
 
 
 def test_ingest_is_idempotent(spark, data_root, tmp_path):
