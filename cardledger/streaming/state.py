@@ -13,34 +13,52 @@ from ..operators.decisions import DECISION, decide_one, within_window
 
 
 class StoredState:
-    """The state of one account as :func:`decide_one` uses it, read from the state store entry by entry."""
+    """The state of one account as :func:`decide_one` uses it, for its requests of one micro-batch.
+
+    An entry is read from the state store when first asked for, if the account has any, and written back once by ``save``.
+    """
 
     def __init__(self, accounts: AccountDecisions, start: int):
         self.stored = accounts
         known = accounts.balance.get()
         self.before = None if known is None else known[0]
         self.balance = start if known is None else known[0]
+        self.has_approvals, self.has_results = accounts.approvals.exists(), accounts.results.exists()
+        self.approvals: dict[tuple, list[int]] = {}
+        self.results: dict[str, tuple | None] = {}
+        self.approved: set[tuple] = set()
+        self.recorded: set[str] = set()
+
+    def times(self, key: tuple) -> list[int]:
+        if key not in self.approvals:
+            found = self.stored.approvals.getValue(key) if self.has_approvals else None
+            self.approvals[key] = [] if found is None else list(found[0])
+        return self.approvals[key]
 
     def duplicate(self, key: tuple, t: int) -> bool:
-        found = self.stored.approvals.getValue(key)
-        return found is not None and within_window(found[0], t)
+        return within_window(self.times(key), t)
 
     def remember(self, key: tuple, t: int) -> None:
-        found = self.stored.approvals.getValue(key)
-        times = list(found[0]) if found is not None else []
-        bisect.insort(times, t)
-        self.stored.approvals.updateValue(key, (times,))
+        bisect.insort(self.times(key), t)
+        self.approved.add(key)
 
     def result(self, token: str) -> tuple | None:
-        found = self.stored.results.getValue((token,))
-        return None if found is None else tuple(found)
+        if token not in self.results:
+            found = self.stored.results.getValue((token,)) if self.has_results else None
+            self.results[token] = None if found is None else tuple(found)
+        return self.results[token]
 
     def record(self, token: str, result: tuple) -> None:
-        self.stored.results.updateValue((token,), result)
+        self.results[token] = result
+        self.recorded.add(token)
 
     def save(self) -> None:
         if self.balance != self.before:
             self.stored.balance.update((self.balance,))
+        for key in self.approved:
+            self.stored.approvals.updateValue(key, (self.approvals[key],))
+        for token in self.recorded:
+            self.stored.results.updateValue((token,), self.results[token])
 
 
 class AccountDecisions(StatefulProcessor):

@@ -1,4 +1,5 @@
 import os
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from cardledger.plans import statements as PS
 from cardledger.plans import streaming as P
 from cardledger.sources.tables import SCHEMAS, Tables
 from cardledger.streaming import jobs as S
+from cardledger.streaming.state import StoredState
 
 from .conftest import rows_of
 
@@ -153,3 +155,35 @@ def test_streaming_authorization_matches_arrival_order_walk(spark, odd_parts):
            for r in P.streaming_authorization(spark, base, src, 1).collect()}
     diff = {k: (got.get(k), v) for k, v in want.items() if got.get(k) != v}
     assert not diff, list(diff.items())[:10]
+
+
+class CountedMap(dict):
+    """A map of the state store that counts what is asked of it."""
+
+    asked = 0
+
+    def exists(self):
+        return bool(self)
+
+    def getValue(self, key):
+        self.asked += 1
+        return self.get(key)
+
+    def updateValue(self, key, value):
+        self.asked += 1
+        self[key] = value
+
+
+def test_account_state_is_read_and_written_once_a_batch():
+    balance = SimpleNamespace(get=lambda: None, update=lambda value: None)
+    store = SimpleNamespace(balance=balance, approvals=CountedMap({("card",): ([5],)}), results=CountedMap())
+    state = StoredState(store, 0)
+    for t in (30, 10, 20):
+        assert state.duplicate(("card",), t)
+        state.remember(("card",), t)
+        assert state.result(f"token {t}") is None
+    state.record("token 10", (True, None, None))
+    assert state.result("token 10") == (True, None, None)
+    state.save()
+    assert store.approvals == {("card",): ([5, 10, 20, 30],)} and store.approvals.asked == 2
+    assert store.results == {("token 10",): (True, None, None)} and store.results.asked == 1
